@@ -1,0 +1,18 @@
+"""Broadcast helper for tables whose size has a proven bound."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+
+def broadcast_bounded(df: DataFrame, max_rows: int) -> DataFrame:
+    """Broadcast ``df`` when it holds at most ``max_rows`` rows.
+
+    Used for tables with one row per calendar day, per partition or per
+    site profile. The row count is checked first (a cheap job on a small
+    table); above the bound the table is returned as is and the planner
+    picks a shuffle join.
+    """
+    n = df.count()
+    return F.broadcast(df) if n <= max_rows else df
