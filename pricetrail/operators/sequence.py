@@ -18,6 +18,9 @@ the window is split instead:
 4. The carry-in is joined back on ``(key, _pid)``, to which the rows are
    already hash-partitioned.
 
+The range bounds come from sampling, so the ranged rows are checkpointed
+once; every later step reads the same ``_pid`` assignment.
+
 Exact copies (rows with equal ``unique`` column, which are equal in every
 column) are adjacent in this order and dropped in step 2, so no separate
 dedup shuffle is needed.
@@ -30,6 +33,8 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from pricetrail.session import ensure_checkpoint_dir
+
 
 def _partitions(df: DataFrame, n: int | None) -> int:
     if n:
@@ -65,17 +70,23 @@ def with_previous(df: DataFrame, key: str, order: Sequence[str],
     local = deduped.withColumn("_rn", F.row_number().over(local_w))
     for v in values:
         local = local.withColumn(f"prev_{v}", F.lag(v).over(local_w))
+    # The range bounds come from a sample, so two evaluations of the range
+    # shuffle may cut differently. Materialise the ranged rows once (a
+    # reliable checkpoint in the shared work folder, which also survives
+    # executor loss) so both branches below see the same _pid.
+    ensure_checkpoint_dir(df.sparkSession)
+    local = local.checkpoint(eager=True)
 
     summary = local.groupBy(key, "_pid").agg(
         F.max(F.struct(*order, *values)).alias("_last"),
-        F.min(F.struct(*order, first_of)).alias("_head"))
+        F.min(F.struct(*order, F.col(first_of).alias("_value"))).alias("_head"))
     across_w = Window.partitionBy(key).orderBy("_pid")
     whole_key = across_w.rowsBetween(Window.unboundedPreceding,
                                      Window.unboundedFollowing)
     carry = summary.select(
         key, "_pid",
         F.lag("_last").over(across_w).alias("_carry"),
-        F.first(F.col(f"_head.{first_of}")).over(whole_key)
+        F.first(F.col("_head._value")).over(whole_key)
         .alias(f"_first_{first_of}"))
     if key_info is not None:
         carry = carry.join(key_info, key, "left")
