@@ -223,3 +223,18 @@ per_make AS (
 SELECT a.make, a.week_start, a.week_start + 6 AS week_end, a.avg_price, a.listings,
        (a.avg_price - b.avg_price) / NULLIF(b.avg_price, 0) * 100 AS change_percent
 FROM per_make a LEFT JOIN per_make b ON a.make = b.make AND b.week_start = a.week_start - 7"""
+
+
+def fair_price_model(spark: SparkSession, root: str) -> DataFrame:
+    """Predicted price per priced listing; ids divisible by 5 are held out
+    of training so the fit can be judged on them."""
+    from pyspark.sql import functions as F
+    from pricetrail.operators.model import fair_prices
+    return fair_prices(current_listings(spark, root), holdout=(F.col("id") % 5 == 0))
+
+
+def learned_deals(spark: SparkSession, root: str, discount: float = 0.2) -> DataFrame:
+    """Listings at least ``discount`` below the model's fair price."""
+    from pricetrail.operators.model import fair_prices, learned_deals as deals
+    current = current_listings(spark, root)
+    return deals(current, fair_prices(current), discount)

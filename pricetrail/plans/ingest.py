@@ -15,8 +15,9 @@ from pyspark.sql import functions as F
 
 from pricetrail.functions import utc_date
 from pricetrail.operators.bounded import broadcast_bounded
-from pricetrail.operators.history import (classify, new_listing_rows,
-                                          price_log_rows)
+from pricetrail import schemas
+from pricetrail.operators.history import (classify, listing_alerts,
+                                          new_listing_rows, price_log_rows)
 from pricetrail.plans.store import ListingStore
 from pricetrail.session import ensure_checkpoint_dir
 
@@ -63,7 +64,8 @@ def late_sightings(sightings: DataFrame) -> DataFrame:
 
 
 def ingest_observations(sightings: DataFrame, store: ListingStore,
-                        first_batch: int | None = None) -> DataFrame:
+                        first_batch: int | None = None, keep_landed: bool = False,
+                        with_alerts: bool = False) -> DataFrame:
     """Ingest landed rows, one run per landing day, and return the run rows.
 
     State is the store as left by runs before the earliest run ingested
@@ -71,6 +73,10 @@ def ingest_observations(sightings: DataFrame, store: ListingStore,
     nothing. Writes new listings, price rows and late rejects per batch,
     then the run rows last.
 
+    With ``keep_landed`` the raw rows are kept per run (so a run can be
+    redone when more of its rows land); with ``with_alerts`` the run's
+    new-listing and price-drop alerts are written too.
+
     Columns: batch_date, rows_in, late_rows, new_listings, updated_prices,
     max_seq.
     """
@@ -112,8 +118,13 @@ def ingest_observations(sightings: DataFrame, store: ListingStore,
                     F.greatest(F.max("day_max").over(upto),
                                F.lit(committed_max).cast("bigint"))
                     .alias("max_seq")))
+    landed_rows = (flagged.select(*schemas.SIGHTINGS.fieldNames(), "batch_id")
+                   if keep_landed else None)
+    alerts = (listing_alerts(classified.drop("price_ok")).join(
+        classified.select("seq", "batch_id"), "seq", "inner") if with_alerts else None)
     store.commit(listings, prices, late.select("seq", "website", "listing_id",
-                                              "reason", "batch_id"), runs)
+                                              "reason", "batch_id"), runs,
+                 landed=landed_rows, alerts=alerts)
     return (store.runs().where(F.col("batch_id") >= first_batch)
             .select("batch_date", "rows_in", "late_rows", "new_listings",
                     "updated_prices", "max_seq"))

@@ -64,18 +64,22 @@ class ListingStore:
             return self.spark.createDataFrame([], schemas.RUNS)
         return self.spark.read.schema(schemas.RUNS).parquet(path)
 
-    def table(self, name: str, before_batch: int | None = None) -> DataFrame:
+    def table(self, name: str, before_batch: int | None = None,
+              include_base: bool = True, from_batch: int | None = None) -> DataFrame:
         """A stored table: base rows plus rows of committed batches
-        (only batches below ``before_batch`` when given)."""
+        (only batches below ``before_batch`` / from ``from_batch`` when
+        given)."""
         schema = schemas.STORE_TABLES[name]
         committed = self._runs().select("batch_id")
         if before_batch is not None:
             committed = committed.where(F.col("batch_id") < before_batch)
+        if from_batch is not None:
+            committed = committed.where(F.col("batch_id") >= from_batch)
         rows = (self._raw(name, schema)
                 .join(committed, "batch_id", "left_semi")
                 .select(*schema.fieldNames()))
         base = self.base.get(name)
-        if base is not None:
+        if include_base and base is not None:
             rows = base.select(*schema.fieldNames()).unionByName(rows)
         return rows
 
@@ -105,10 +109,13 @@ class ListingStore:
          .partitionBy("batch_id").parquet(self._path(name)))
 
     def commit(self, listings: DataFrame | None, prices: DataFrame | None,
-               rejects: DataFrame | None, runs: DataFrame) -> None:
+               rejects: DataFrame | None, runs: DataFrame,
+               landed: DataFrame | None = None,
+               alerts: DataFrame | None = None) -> None:
         """Write one or more batches: data tables first, run rows last."""
         for name, rows in (("listings", listings), ("price_history", prices),
-                           ("rejects", rejects)):
+                           ("rejects", rejects), ("landed", landed),
+                           ("alerts", alerts)):
             if rows is not None:
                 self.write(name, rows)
         runs_cols = schemas.RUNS.fieldNames()

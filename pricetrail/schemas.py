@@ -53,6 +53,10 @@ RUNS = _schema(("batch_id", L), ("batch_date", DT), ("rows_in", L),
                ("late_rows", L), ("new_listings", L), ("updated_prices", L),
                ("rejected_cards", L), ("max_seq", L))
 
-# Tables held by a store, with their schemas.
+ALERTS = _schema(("seq", L), ("url", S), ("car_id", L), ("alert", S),
+                 ("price", D), ("previous_price", D), ("drop_percent", D))
+
+# Tables held by a store, with their schemas. ``landed`` keeps the raw rows
+# of each landing-day run, so a run can be redone when more of its rows land.
 STORE_TABLES = {"listings": LISTINGS, "price_history": PRICE_HISTORY,
-                "rejects": REJECTS}
+                "rejects": REJECTS, "landed": SIGHTINGS, "alerts": ALERTS}
