@@ -179,4 +179,5 @@ def extract_batches(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
                 out["fetched_at"].append(row.fetched_at)
                 for k in ("listing_id", "title", "has_link", "href", "price_text", "details"):
                     out[k].append(card[k])
-        yield pd.DataFrame(out, columns=CARD_COLUMNS)
+        if out["page_id"]:
+            yield pd.DataFrame(out, columns=CARD_COLUMNS)

@@ -22,6 +22,7 @@ from pricetrail.functions import utc_date
 from pricetrail.plans.ingest import batch_id_of, ingest_observations
 from pricetrail.plans.pages import ingest_pages
 from pricetrail.plans.store import ListingStore
+from pricetrail.session import ensure_checkpoint_dir
 
 
 def _sightings_batch(store: ListingStore, with_alerts: bool):
@@ -32,6 +33,9 @@ def _sightings_batch(store: ListingStore, with_alerts: bool):
             return
         reopened = store.table("landed", include_base=False, from_batch=int(first))
         rows = batch.select(*schemas.SIGHTINGS.fieldNames()).unionByName(reopened)
+        # The reopened days are rewritten below, so read their rows first.
+        ensure_checkpoint_dir(batch.sparkSession)
+        rows = rows.checkpoint(eager=True)
         ingest_observations(rows, store, first_batch=int(first), keep_landed=True,
                             with_alerts=with_alerts)
     return run
