@@ -12,21 +12,33 @@ grain, with the greater ``id`` being the later change of a day. All
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from decimal import Decimal
+
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from pricetrail.functions import percent_change as pct
 
 
+def date_id_key(date: Column, id_: Column) -> Column:
+    """One fixed-width sort key for (date, id): days * 2^64 + (id + 2^63).
+
+    A decimal(38,0) key keeps the aggregation buffer fixed-width, so
+    ``max_by`` runs as a hash aggregate instead of a sort aggregate.
+    """
+    days = F.unix_date(date).cast("decimal(10,0)")
+    shifted = id_.cast("decimal(20,0)") + F.lit(Decimal(2 ** 63)).cast("decimal(20,0)")
+    return days * F.lit(Decimal(2 ** 64)).cast("decimal(20,0)") + shifted
+
+
 def latest_prices(history: DataFrame) -> DataFrame:
     """Each listing's most recent price: greatest date, then greatest id.
 
     Columns: car_id, price, date.
     """
     return (history.groupBy("car_id")
-            .agg(F.max(F.struct("date", "id", "price")).alias("last"))
-            .select("car_id", F.col("last.price").alias("price"),
-                    F.col("last.date").alias("date")))
+            .agg(F.max_by("price", date_id_key(F.col("date"), F.col("id"))).alias("price"),
+                 F.max("date").alias("date")))
 
 
 def daily_close_prices(history: DataFrame) -> DataFrame:
@@ -36,10 +48,8 @@ def daily_close_prices(history: DataFrame) -> DataFrame:
     Columns: car_id, date, price, changes.
     """
     return (history.groupBy("car_id", "date")
-            .agg(F.max(F.struct("id", "price")).alias("close"),
-                 F.count(F.lit(1)).alias("changes"))
-            .select("car_id", "date", F.col("close.price").alias("price"),
-                    "changes"))
+            .agg(F.max_by("price", "id").alias("price"),
+                 F.count(F.lit(1)).alias("changes")))
 
 
 def previous_prices(history: DataFrame) -> DataFrame:
