@@ -227,7 +227,7 @@ FROM per_make a LEFT JOIN per_make b ON a.make = b.make AND b.week_start = a.wee
 
 def fair_price_model(spark: SparkSession, root: str) -> DataFrame:
     """Predicted price per priced listing; ids divisible by 5 are held out
-    of training so the fit can be judged on them."""
+    of training so the fit can be evaluated on them."""
     from pyspark.sql import functions as F
     from pricetrail.operators.model import fair_prices
     return fair_prices(current_listings(spark, root), holdout=(F.col("id") % 5 == 0))

@@ -13,6 +13,7 @@ POSITIONAL = {"card_selector": "div.listing-card", "id_attribute": "id",
               "price_selector": "span.listing-card__price",
               "details_selector": "span.listing-card__characteristics"}
 
+# A made-up result page for the test, ending in a cut-off tag.
 PAGE = """<div class="listing-card featured" id="p1">
   <a class="listing-card__link" href="/v/1"><img src="1.jpg"></a>
   <h2 class="listing-card__title"> Toyota <b>Hilux</b> 4x4&nbsp;</h2>

@@ -16,6 +16,7 @@ def one(spark, expr, value, ddl):
     return spark.createDataFrame([(value,)], ddl).select(expr.alias("r")).first()["r"]
 
 
+# Made-up price texts, detail lists, links and titles for the tests.
 @pytest.mark.parametrize("text,price", [
     ("$15,500", 15500.0), ("$15.500", 15.5), ("15.500,50", 15.5005), ("-500", 500.0),
     ("15.", 15.0), ("Consultar", 0.0), ("Neg.", None), ("$1.234.567", None),

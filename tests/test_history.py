@@ -9,6 +9,8 @@ from pricetrail.functions import make_of, model_of
 from pricetrail.operators import analytics as A
 from pricetrail.operators import history as H
 
+# Made-up observations for the test: seq, date, site, url, title, year,
+# price and the status each one must get.
 ROWS = """1,2024-03-01,site_a,u1,Toyota Hilux,2018,20000,new
 2,2024-03-01,site_a,u2,Toyota Hilux,2018,22000,new
 3,2024-03-01,site_b,u3,Kia Rio,2020,0,new
