@@ -88,6 +88,9 @@ def ingest_observations(sightings: DataFrame, store: ListingStore,
     committed_max = store.max_committed_seq(first_batch)
     flagged = flag_late(sightings, committed_max)
     flagged = flagged.withColumn("batch_id", batch_id_of(F.col("batch_date")))
+    # Late rejects, run counts and classification all read the flagged rows.
+    ensure_checkpoint_dir(spark)
+    flagged = flagged.checkpoint(eager=True)
     accepted = flagged.where(~F.col("is_late"))
     classified = classify(accepted, store.listings(first_batch),
                           store.prices(first_batch), carry=["batch_id"])
