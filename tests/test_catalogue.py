@@ -33,3 +33,24 @@ def test_matches_reference_sql(spark, request, scale, name, sql, ordered):
     root = request.getfixturevalue(scale)
     df = getattr(catalogue, name)(spark, root)
     assert_same_rows(df, sql, root, ordered=ordered)
+
+
+def test_approx_median_within_rank_bound(spark, sf01):
+    from tests.oracle import duckdb_frame
+    got = catalogue.approx_segment_median_prices(spark, sf01).toPandas()
+    prices = duckdb_frame(CURRENT_PRICES_SQL, sf01)
+    groups = prices.groupby(["make", "model", "year"], dropna=False)
+    assert len(got) == groups.ngroups
+    for row in got.itertuples(index=False):
+        values = sorted(groups.get_group((row.make, row.model, row.year))["price"])
+        n = len(values)
+        assert row.listings == n
+        ranks = [i + 1 for i, v in enumerate(values) if v == row.median_price]
+        assert ranks, (row, values)
+        assert any(abs(r - n / 2) <= 0.01 * n + 1 for r in ranks)
+
+
+CURRENT_PRICES_SQL = """
+WITH latest AS (SELECT car_id, arg_max(price, (date, id)) AS price FROM known_prices GROUP BY car_id)
+SELECT l.make, l.model, l.year, t.price FROM known_listings l JOIN latest t ON l.id = t.car_id
+WHERE t.price > 0"""
