@@ -37,7 +37,7 @@ from pricetrail.llm.shingles import shingle_set, similar
 from pricetrail.llm.storage import bounded, keyed_texts, real_id, saved
 
 SIGNATURES = "doc_id long, n_shingles long, digest binary, bands array<long>, sketch array<long>"
-SETS_KEPT = 2_000
+SETS_KEPT = 500
 
 
 def signatures(docs: DataFrame, size: int) -> DataFrame:

@@ -25,7 +25,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from pricetrail.llm.shingles import shingle_set, words
-from pricetrail.llm.storage import keyed_texts, real_id
+from pricetrail.llm.storage import in_small_batches, keyed_texts, real_id
 
 TRAINING_ROWS = 8_000
 WORD_BUCKETS = 1 << 14
@@ -169,4 +169,5 @@ def of_good_quality(docs: DataFrame, model: FactorisationMachine, least: float =
             texts = batch.column("text").to_pylist()
             yield batch.filter(pa.array([model.score(t or "") >= least for t in texts], pa.bool_()))
 
+    in_small_batches(docs.sparkSession)
     return docs.mapInArrow(keep, docs.schema)

@@ -33,6 +33,7 @@ def checkpointed(df: DataFrame) -> DataFrame:
 
 
 BROADCAST_ROWS = 1_000_000
+BATCH_ROWS = 500
 
 
 def bounded(ids: DataFrame) -> DataFrame:
@@ -47,11 +48,20 @@ def bounded(ids: DataFrame) -> DataFrame:
 NO_ID = -(1 << 63)
 
 
+def in_small_batches(spark: SparkSession) -> None:
+    """Pass rows to Python workers a few hundred at a time.
+
+    Whole texts are long; Spark's usual 10,000 rows would fill a worker.
+    """
+    spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", str(BATCH_ROWS))
+
+
 def keyed_texts(docs: DataFrame) -> DataFrame:
     """Only ``doc_id`` and ``text``: null texts become empty, null ids ``NO_ID``.
 
     Integer columns without nulls keep all 64 bits in pandas.
     """
+    in_small_batches(docs.sparkSession)
     return docs.select(F.coalesce(F.col("doc_id").cast("long"), F.lit(NO_ID)).alias("doc_id"),
                        F.coalesce(F.col("text").cast("string"), F.lit("")).alias("text"))
 

@@ -23,10 +23,10 @@ import re
 from collections.abc import Iterable, Iterator
 from struct import pack
 
-GROUP_CHARS = 1 << 20
-CACHED_STRETCHES = 600_000
+GROUP_CHARS = 1 << 19
+CACHED_STRETCHES = 200_000
 LONGEST_CACHED = 200
-ENCODED_AT_ONCE = 20_000
+ENCODED_AT_ONCE = 5_000
 
 _UNEVEN_SPACE = re.compile(r"\s |  | \s")
 _BEFORE_SPACE = re.compile(r"(?<=\S)(?= \S)")
