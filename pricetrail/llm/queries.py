@@ -7,12 +7,14 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from pricetrail.llm.embedding_duplicates import embedding_duplicates
 from pricetrail.llm.near_duplicates import near_duplicates
 from pricetrail.llm.packing import pack_documents
 from pricetrail.llm.personal_data import (KINDS, all_spans, as_text, count_of, fit_spans,
                                           strict_spans)
 from pricetrail.llm.quality import fit_quality, score_quality
-from pricetrail.llm.storage import documents
+from pricetrail.llm.storage import documents, saved
+from pricetrail.llm.suffix_tree import corpus_counts, fit_tree, score_texts
 from pricetrail.llm.token_files import read_token_files, write_token_files
 from pricetrail.session import fresh_dir
 
@@ -64,3 +66,17 @@ def personal_data_spans(spark: SparkSession, folder: str) -> DataFrame:
             .withColumn("all", all_spans(F.col("text"), strict, model))
             .select("doc_id", *count, F.sha2(as_text(strict), 256).alias("base_sha256"),
                     as_text(spans).alias("spans")))
+
+
+def embedding_groups(spark: SparkSession, folder: str) -> DataFrame:
+    """Group all embeddings of a label whose cosine is at least 0.93."""
+    return embedding_duplicates(spark.read.parquet(f"{folder}/embeddings.parquet"), threshold=0.93)
+
+
+def language_model_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """Score all documents; a seventh of the ids, by hash, stays out of training."""
+    docs = documents(spark, folder)
+    held_out = F.crc32(F.col("doc_id").cast("string")) % 7 == 2
+    counts = saved(corpus_counts(docs.where(~held_out)), "corpus-counts")
+    return score_texts(docs, counts, fit_tree(counts)).select(
+        "doc_id", held_out.alias("held_out"), "n_tokens", "n_known", "train_tokens", "base_score", "score")

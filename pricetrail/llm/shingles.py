@@ -36,8 +36,8 @@ def words(text: str) -> list[bytes]:
     return text.encode("utf-8").lower().split()
 
 
-def shingle_set(text: str, size: int) -> np.ndarray:
-    """Sorted distinct shingle hashes of a text."""
+def shingle_hashes(text: str, size: int) -> np.ndarray:
+    """Hashes of a text's shingles in order, repeats included."""
     found = words(text)
     if not found:
         return np.empty(0, dtype=np.uint64)
@@ -49,7 +49,12 @@ def shingle_set(text: str, size: int) -> np.ndarray:
     starts = np.concatenate([[0], ends[:-1] + 1])
     span = min(size, len(found))
     starts, ends = starts[:len(found) - span + 1], ends[span - 1:]
-    return np.unique(mixed((sums[ends] - sums[starts]) * powers[1, starts]))
+    return mixed((sums[ends] - sums[starts]) * powers[1, starts])
+
+
+def shingle_set(text: str, size: int) -> np.ndarray:
+    """Sorted distinct shingle hashes of a text."""
+    return np.unique(shingle_hashes(text, size))
 
 
 def similar(a: np.ndarray, b: np.ndarray, percent: int) -> bool:
