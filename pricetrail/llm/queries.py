@@ -12,6 +12,7 @@ from pricetrail.llm.near_duplicates import near_duplicates
 from pricetrail.llm.packing import pack_documents
 from pricetrail.llm.personal_data import (KINDS, all_spans, as_text, count_of, fit_spans,
                                           strict_spans)
+from pricetrail.llm.pieces import decode_pieces, encode_pieces
 from pricetrail.llm.quality import fit_quality, score_quality
 from pricetrail.llm.storage import documents, saved
 from pricetrail.llm.suffix_tree import corpus_counts, fit_tree, score_texts
@@ -80,3 +81,12 @@ def language_model_scores(spark: SparkSession, folder: str) -> DataFrame:
     counts = saved(corpus_counts(docs.where(~held_out)), "corpus-counts")
     return score_texts(docs, counts, fit_tree(counts)).select(
         "doc_id", held_out.alias("held_out"), "n_tokens", "n_known", "train_tokens", "base_score", "score")
+
+
+def piece_round_trips(spark: SparkSession, folder: str) -> DataFrame:
+    """Encode all documents as pieces, decode them and compare with the text."""
+    docs, model = documents(spark, folder), tokenizer_file("piece_bpe_32k.model")
+    decoded = decode_pieces(encode_pieces(docs, model), model)
+    return decoded.select(
+        "doc_id", F.expr("octet_length(ids) div 4").alias("n_pieces"), F.crc32("ids").alias("ids_crc32"),
+        F.length("text").cast("long").alias("n_chars"), F.sha2("text", 256).alias("decoded_sha256"))
