@@ -24,7 +24,7 @@ from collections.abc import Iterable, Iterator
 from struct import pack
 
 GROUP_CHARS = 1 << 19
-CACHED_STRETCHES = 200_000
+CACHED_STRETCHES = 300_000
 LONGEST_CACHED = 200
 ENCODED_AT_ONCE = 5_000
 
@@ -54,10 +54,12 @@ class TextEncoder:
 
         self._tokenizer = Tokenizer.from_file(path)
         self._tokenizer.encode_special_tokens = True
-        self._tidy = str.lower if cut == "words" else str
+        self._lower = cut == "words"
+        self._packed = [pack("<I", i) for i in range(self._tokenizer.get_vocab_size() + 1)]
         letters = [chr(c) for c in range(256) if chr(c).isalpha()] + [" "]
         self._as_bytes = {ord(c): self._tokenizer.pre_tokenizer.pre_tokenize_str(c)[0][0]
                           for c in letters if c != " " or cut == "spaces"}
+        self._space = self._as_bytes.get(32, "")
         self._split = {"words": self._at_white_space, "spaces": self._before_spaces}[cut]
         self._ids: dict = {}
         self._words: dict[str, bytes] = {}
@@ -78,11 +80,17 @@ class TextEncoder:
 
     def _plain_word(self, text: str) -> bytes | None:
         """Ids of one Latin word with at most a leading space, else None."""
-        word = text[1:] if text[:1] == " " else text
-        if not word.isalpha() or max(word) > "\xff":
+        led = text[:1] == " "
+        word = text[1:] if led else text
+        if not word.isalpha():
             return None
-        tokens = self._model.tokenize(self._tidy(text).translate(self._as_bytes))
-        return pack("<%dI" % len(tokens), *[t.id for t in tokens])
+        if word.isascii():
+            read = self._space + word if led else word
+        elif max(word) <= "\xff":
+            read = text.translate(self._as_bytes)
+        else:
+            return None
+        return b"".join([self._packed[t.id] for t in self._model.tokenize(read)])
 
     def _encode(self, stretches: list) -> Iterator[tuple[object, bytes]]:
         """Ids of stretches that are not cached yet."""
@@ -93,10 +101,13 @@ class TextEncoder:
             if len(text) <= LONGEST_CACHED:
                 stop = text[-1:] if text[-1:] in self._stops else ""
                 word = text[:-1] if stop else text
+                if self._lower:
+                    word = word.lower()
                 ids = self._words.get(word) or self._plain_word(word)
                 if ids is not None:
                     self._words[word] = ids
-                    ids += self._stops.get(stop, b"")
+                    if stop:
+                        ids += self._stops[stop]
             if ids is None:
                 other.append((stretch, text))
             else:
