@@ -29,8 +29,13 @@ def strip_ws(c: Column) -> Column:
 
 
 def card_seq(page_id: Column, card_pos: Column) -> Column:
-    """Observation sequence number of a card: page, then position."""
-    return page_id.cast("bigint") * F.lit(CARDS_PER_PAGE) + card_pos.cast("bigint")
+    """Observation sequence number of a card: page, then position.
+
+    A page with more cards than a page has numbers for ends the job.
+    """
+    too_many = F.raise_error(F.lit(f"a page has more than {CARDS_PER_PAGE} cards")).cast("bigint")
+    return page_id.cast("bigint") * F.lit(CARDS_PER_PAGE) + F.when(
+        card_pos >= CARDS_PER_PAGE, too_many).otherwise(card_pos.cast("bigint"))
 
 
 def utc_date(ts: Column) -> Column:

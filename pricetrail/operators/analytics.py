@@ -186,12 +186,9 @@ def market_trend(listings: DataFrame, history: DataFrame,
     close on its latest logged date on or before that Sunday; listings never
     expire.
 
-    Rather than expanding every listing over every week, each listing's log
-    is reduced to one closing price per week with changes, turned into
-    +price/-price deltas at the weeks where a price starts and stops being
-    in force, summed per make and week, and accumulated over a make's weeks.
-    Sums are exact decimals, so adding and removing prices leaves no
-    rounding residue.
+    Each listing's log is reduced to one closing price per week with changes.
+    A price counts in every week until the next one; these rows are averaged
+    per make and week before anything is shuffled.
 
     Columns: make, week_start, week_end, avg_price, listings, change_percent.
     """
@@ -207,35 +204,16 @@ def market_trend(listings: DataFrame, history: DataFrame,
                     "car_id", "inner")
               .where(F.col("make").isNotNull() & (F.col("price") > 0)
                      & (F.col("week") <= end_week)))
-    money = "decimal(38,6)"
-    starts = ranges.select("make", "week",
-                           F.col("price").cast(money).alias("d_sum"),
-                           F.lit(1).cast("bigint").alias("d_n"))
-    stops = (ranges.where(F.col("until").isNotNull() & (F.col("until") <= end_week))
-             .select("make", F.col("until").alias("week"),
-                     (-F.col("price").cast(money)).alias("d_sum"),
-                     F.lit(-1).cast("bigint").alias("d_n")))
-    deltas = (starts.unionByName(stops).groupBy("make", "week")
-              .agg(F.sum("d_sum").alias("d_sum"), F.sum("d_n").alias("d_n")))
-    # Each make's weeks run from its first delta, which is never before the
-    # week of the log's earliest date, to the week of as_of.
-    weeks = deltas.groupBy("make").agg(F.min("week").alias("w0"))
-    grid = weeks.select("make", F.explode(F.sequence(
-        F.col("w0"), end_week, F.expr("INTERVAL 7 DAYS"))).alias("week"))
-    running = Window.partitionBy("make").orderBy("week").rowsBetween(
-        Window.unboundedPreceding, Window.currentRow)
-    in_force = (grid.join(deltas, ["make", "week"], "left")
-                .select("make", "week",
-                        F.sum(F.coalesce("d_sum", F.lit(0).cast(money))).over(running).alias("total"),
-                        F.sum(F.coalesce("d_n", F.lit(0).cast("bigint"))).over(running).alias("listings")))
+    last = F.least(F.coalesce(F.date_sub("until", 7), end_week), end_week)
+    in_force = ranges.select("make", "price", F.explode(
+        F.sequence("week", last, F.expr("INTERVAL 7 DAYS"))).alias("week"))
     by_make = Window.partitionBy("make").orderBy("week")
-    averaged = (in_force
-                .withColumn("avg_price", F.when(
-                    F.col("listings") > 0,
-                    F.col("total").cast("double") / F.col("listings")))
-                .withColumn("prev_avg", F.lag("avg_price").over(by_make)))
-    return (averaged.where(F.col("listings") > 0)
-            .select("make", F.col("week").alias("week_start"),
+    averaged = (in_force.groupBy("make", "week")
+                .agg(F.avg("price").alias("avg_price"), F.count(F.lit(1)).alias("listings"))
+                .withColumn("prev_avg", F.when(
+                    F.lag("week").over(by_make) == F.date_sub("week", 7),
+                    F.lag("avg_price").over(by_make))))
+    return (averaged.select("make", F.col("week").alias("week_start"),
                     F.date_add(F.col("week"), 6).alias("week_end"),
                     "avg_price", "listings",
                     (F.try_divide(F.col("avg_price") - F.col("prev_avg"),

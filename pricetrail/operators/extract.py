@@ -8,9 +8,12 @@ page yields one row per card element in document order:
 
 * a selector is ``tag.class`` and matches an element with that tag whose
   class attribute holds that whole token;
+* every matching element is a card, also one inside another card, which is
+  how a card without a closing tag holds the next one;
 * ``title`` and ``price_text`` are the full descendant text (entities
   decoded) of the first matching element, ``details`` the texts of all
-  matching elements, ``href`` the first link's attribute;
+  matching elements, ``href`` the first link's attribute; one element may
+  serve several of them;
 * a closing tag closes every element opened after its match; elements still
   open at the end of the document end there, and a tag cut off by the end
   is ignored.
@@ -18,6 +21,7 @@ page yields one row per card element in document order:
 
 from __future__ import annotations
 
+import re
 from collections.abc import Iterator
 from html.parser import HTMLParser
 
@@ -38,117 +42,76 @@ def parse_selector(selector: str) -> tuple[str, str]:
     return tag.lower(), cls
 
 
-class _Node:
-    __slots__ = ("tag", "role", "buf")
+class Element:
+    """One element with its attributes, texts and child elements."""
 
-    def __init__(self, tag: str, role: str | None, buf: list | None):
-        self.tag, self.role, self.buf = tag, role, buf
+    __slots__ = ("tag", "attributes", "children")
 
+    def __init__(self, tag: str, attributes: dict[str, str]):
+        self.tag, self.attributes = tag, attributes
+        self.children: list[Element | str] = []
 
-class CardParser(HTMLParser):
-    """Collect the cards of one page for one profile."""
+    def matches(self, selector: tuple[str, str]) -> bool:
+        return self.tag == selector[0] and selector[1] in self.attributes.get("class", "").split()
 
-    def __init__(self, profile: dict):
+    def inside(self) -> Iterator[Element | str]:
+        """All descendants and texts in document order."""
+        waiting = self.children[::-1]
+        while waiting:
+            found = waiting.pop()
+            yield found
+            if isinstance(found, Element):
+                waiting.extend(reversed(found.children))
+
+    def text(self) -> str:
+        return "".join(found for found in self.inside() if isinstance(found, str))
+
+
+class TreeBuilder(HTMLParser):
+    """Builds the element tree of one page under ``root``."""
+
+    def __init__(self):
         super().__init__(convert_charrefs=True)
-        self.card_sel = parse_selector(profile["card_selector"])
-        self.id_attr = profile["id_attribute"].lower()
-        self.part_sels = {
-            "title": parse_selector(profile["title_selector"]),
-            "link": parse_selector(profile["link_selector"]),
-            "price": parse_selector(profile["price_selector"]),
-            "detail": parse_selector(profile["details_selector"]),
-        }
-        self.stack: list[_Node] = []
-        self.card: dict | None = None
-        self.card_depth = -1
-        self.cards: list[dict] = []
-        self.captures: list[list] = []
-
-    @staticmethod
-    def _matches(sel: tuple[str, str], tag: str, classes: list[str]) -> bool:
-        return tag == sel[0] and sel[1] in classes
+        self.root = Element("", {})
+        self._open = [self.root]
 
     def handle_starttag(self, tag, attrs):
-        attr = {}
-        for k, v in attrs:
-            attr[k] = "" if v is None else v
-        classes = attr.get("class", "").split()
-        if tag in VOID_TAGS:
-            if self.card is not None and self._matches(self.part_sels["link"], tag, classes):
-                self._link(attr)
-            return
-        role, buf = None, None
-        if self.card is None:
-            if self._matches(self.card_sel, tag, classes):
-                self.card = {"listing_id": attr.get(self.id_attr), "title": None,
-                             "has_link": False, "href": None, "price_text": None,
-                             "details": []}
-                self.card_depth = len(self.stack)
-                role = "card"
-        else:
-            if self._matches(self.part_sels["link"], tag, classes):
-                self._link(attr)
-            if self.card["title"] is None and self._matches(self.part_sels["title"], tag, classes):
-                role, buf = "title", []
-                self.card["title"] = buf
-            elif self.card["price_text"] is None and self._matches(self.part_sels["price"], tag, classes):
-                role, buf = "price", []
-                self.card["price_text"] = buf
-            elif self._matches(self.part_sels["detail"], tag, classes):
-                role, buf = "detail", []
-                self.card["details"].append(buf)
-        if buf is not None:
-            self.captures.append(buf)
-        self.stack.append(_Node(tag, role, buf))
+        element = Element(tag, {k: v or "" for k, v in attrs})
+        self._open[-1].children.append(element)
+        if tag not in VOID_TAGS:
+            self._open.append(element)
 
     def handle_startendtag(self, tag, attrs):
         self.handle_starttag(tag, attrs)
         if tag not in VOID_TAGS:
-            self.handle_endtag(tag)
-
-    def _link(self, attr: dict) -> None:
-        if not self.card["has_link"]:
-            self.card["has_link"] = True
-            self.card["href"] = attr.get("href")
+            self._open.pop()
 
     def handle_endtag(self, tag):
-        for i in range(len(self.stack) - 1, -1, -1):
-            if self.stack[i].tag == tag:
-                while len(self.stack) > i:
-                    self._pop()
+        for i in range(len(self._open) - 1, 0, -1):
+            if self._open[i].tag == tag:
+                del self._open[i:]
                 return
 
-    def _pop(self) -> None:
-        node = self.stack.pop()
-        if node.buf is not None:
-            self.captures.remove(node.buf)
-        if node.role == "card":
-            self._emit()
-
     def handle_data(self, data):
-        for buf in self.captures:
-            buf.append(data)
+        self._open[-1].children.append(data)
 
-    def _emit(self) -> None:
-        card = self.card
-        for k in ("title", "price_text"):
-            if card[k] is not None:
-                card[k] = "".join(card[k])
-        card["details"] = ["".join(d) for d in card["details"]]
-        self.cards.append(card)
-        self.card = None
 
-    def finish(self) -> list[dict]:
-        self.close()
-        while self.stack:
-            self._pop()
-        return self.cards
+def read_card(card: Element, profile: dict) -> dict:
+    """The parts of one card element."""
+    parts = [e for e in card.inside() if isinstance(e, Element)]
+    matching = {part: [e for e in parts if e.matches(parse_selector(profile[f"{part}_selector"]))]
+                for part in ("title", "link", "price", "details")}
+    first = lambda part: matching[part][0].text() if matching[part] else None
+    return {"listing_id": card.attributes.get(profile["id_attribute"].lower()),
+            "title": first("title"), "has_link": bool(matching["link"]),
+            "href": matching["link"][0].attributes.get("href") if matching["link"] else None,
+            "price_text": first("price"), "details": [e.text() for e in matching["details"]]}
 
 
 def cut_partial_tag(html: str) -> str:
     """Drop a tag that the end of the document cuts off."""
     last = html.rfind("<")
-    if last >= 0 and html.find(">", last) < 0:
+    if last >= 0 and html.find(">", last) < 0 and re.match(r"<(?:[A-Za-z/!?]|$)", html[last:]):
         return html[:last]
     return html
 
@@ -157,9 +120,12 @@ def page_cards(html: str | None, profile: dict) -> list[dict]:
     """The cards of one page, in document order."""
     if not html:
         return []
-    parser = CardParser(profile)
+    parser = TreeBuilder()
     parser.feed(cut_partial_tag(html))
-    return parser.finish()
+    parser.close()
+    selector = parse_selector(profile["card_selector"])
+    return [read_card(e, profile) for e in parser.root.inside()
+            if isinstance(e, Element) and e.matches(selector)]
 
 
 PROFILE_FIELDS = ["card_selector", "id_attribute", "title_selector",

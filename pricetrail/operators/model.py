@@ -1,22 +1,22 @@
 """A fair-price model learned from current listings.
 
-Log price is fitted with a ridge linear model (Spark ML; the normal
-equations for up to 4096 features, L-BFGS beyond, both deterministic for
-the same inputs): one-hot make,
-make-and-model and website, model year and log mileage, with indicators for
-unknown year (0) and unknown mileage (0). The design matrix is assembled on
-executors; only the small coefficient vector reaches the driver.
+Log price is fitted with a ridge linear model by the normal equations: make,
+make-and-model and website hashed into 2,048 features, model year and log
+mileage, with indicators for unknown year (0) and unknown mileage (0). The
+features, and so what reaches the driver, are as many for any number of makes
+and models, and the same inputs give the same predictions.
 """
 
 from __future__ import annotations
 
 from pyspark.ml import Pipeline
-from pyspark.ml.feature import OneHotEncoder, StringIndexer, VectorAssembler
+from pyspark.ml.feature import FeatureHasher, VectorAssembler
 from pyspark.ml.regression import LinearRegression
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-CATEGORICAL = ["make", "make_model", "website"]
+CATEGORICAL = ["_make", "_make_model", "_website"]
+HASHED_FEATURES = 2048
 
 
 def _features(rows: DataFrame) -> DataFrame:
@@ -35,16 +35,12 @@ def _features(rows: DataFrame) -> DataFrame:
 
 
 def _pipeline(reg: float) -> Pipeline:
-    indexers = [StringIndexer(inputCol=f"_{c}", outputCol=f"_{c}_i", handleInvalid="keep",
-                              stringOrderType="alphabetAsc") for c in CATEGORICAL]
-    encoder = OneHotEncoder(inputCols=[f"_{c}_i" for c in CATEGORICAL],
-                            outputCols=[f"_{c}_v" for c in CATEGORICAL], handleInvalid="keep")
+    hasher = FeatureHasher(inputCols=CATEGORICAL, outputCol="_hashed", numFeatures=HASHED_FEATURES)
     assembler = VectorAssembler(
-        inputCols=[f"_{c}_v" for c in CATEGORICAL] + ["_age", "_no_year", "_lmiles", "_no_miles"],
-        outputCol="_x")
+        inputCols=["_hashed", "_age", "_no_year", "_lmiles", "_no_miles"], outputCol="_x")
     lr = LinearRegression(featuresCol="_x", labelCol="_lp", predictionCol="_lp_hat",
-                          solver="auto", regParam=reg, elasticNetParam=0.0)
-    return Pipeline(stages=[*indexers, encoder, assembler, lr])
+                          solver="normal", regParam=reg, elasticNetParam=0.0)
+    return Pipeline(stages=[hasher, assembler, lr])
 
 
 def fair_prices(current: DataFrame, holdout: Column | None = None,

@@ -128,11 +128,11 @@ def listing_activity(spark: SparkSession, root: str) -> DataFrame:
 
 
 def approx_daily_distinct_listings(spark: SparkSession, root: str,
-                                   lg_config_k: int = 12) -> DataFrame:
+                                   lg_config_k: int = 15) -> DataFrame:
     """Distinct URLs per day and site from a mergeable HLL sketch.
 
     The sketch keeps exact coupons while a group is small, so small counts
-    come out exact; larger ones carry about 1.6% relative error at the
+    come out exact; larger ones carry about 0.6% relative error at the
     default size. ``sightings`` is the exact observation count.
     """
     s = read_sightings(spark, root)

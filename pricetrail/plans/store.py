@@ -2,19 +2,23 @@
 
 Layout under ``root``::
 
-    listings/batch_id=N/       price_history/batch_id=N/
-    rejects/batch_id=N/        runs/batch_id=N/
+    listings/attempt=A/batch_id=N/       price_history/attempt=A/batch_id=N/
+    rejects/attempt=A/batch_id=N/        runs/attempt=A/
 
 A store may start from a base snapshot (for instance the catalogue and log
-left by earlier runs), passed as DataFrames. Each batch is written with
-dynamic partition overwrite into its own ``batch_id`` folder, so a retried
-batch replaces its own rows instead of duplicating them; the ``runs`` row
-of a batch is written last, and readers only see batches that have a runs
-row. A table that was never written reads as empty.
+left by earlier runs), passed as DataFrames. Each commit writes its batches
+into folders of its own attempt and, last, the run rows that name it.
+Readers see, for every batch, only the rows of the attempt that its newest
+run row names. A batch done again therefore replaces all its rows, also in
+tables where it has none any more, and a half-written attempt is never
+seen. A table that was never written reads as empty.
 """
 
 from __future__ import annotations
 
+import time
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -31,7 +35,8 @@ def path_exists(spark: SparkSession, path: str) -> bool:
 
 
 def _with_batch(schema: T.StructType) -> T.StructType:
-    return T.StructType(list(schema.fields) + [T.StructField("batch_id", T.LongType(), True)])
+    return T.StructType(list(schema.fields) + [T.StructField("attempt", T.StringType(), True),
+                                             T.StructField("batch_id", T.LongType(), True)])
 
 
 class ListingStore:
@@ -56,13 +61,19 @@ class ListingStore:
 
     def runs(self) -> DataFrame:
         """Run records of committed batches."""
-        return self._runs()
+        return self._runs().select(*schemas.RUNS.fieldNames())
 
     def _runs(self) -> DataFrame:
+        """The newest run row of every batch, with the attempt it names."""
+        stored = T.StructType([*schemas.RUNS.fields,
+                               T.StructField("committed_at", T.LongType(), True),
+                               T.StructField("attempt", T.StringType(), True)])
         path = self._path("runs")
         if not path_exists(self.spark, path):
-            return self.spark.createDataFrame([], schemas.RUNS)
-        return self.spark.read.schema(schemas.RUNS).parquet(path)
+            return self.spark.createDataFrame([], stored)
+        newest = F.max_by(F.struct(*stored.fieldNames()), "committed_at").alias("run")
+        return (self.spark.read.schema(stored).parquet(path)
+                .groupBy("batch_id").agg(newest).select("run.*"))
 
     def table(self, name: str, before_batch: int | None = None,
               include_base: bool = True, from_batch: int | None = None) -> DataFrame:
@@ -70,13 +81,13 @@ class ListingStore:
         (only batches below ``before_batch`` / from ``from_batch`` when
         given)."""
         schema = schemas.STORE_TABLES[name]
-        committed = self._runs().select("batch_id")
+        committed = self._runs().select("batch_id", "attempt")
         if before_batch is not None:
             committed = committed.where(F.col("batch_id") < before_batch)
         if from_batch is not None:
             committed = committed.where(F.col("batch_id") >= from_batch)
         rows = (self._raw(name, schema)
-                .join(committed, "batch_id", "left_semi")
+                .join(committed, ["batch_id", "attempt"], "left_semi")
                 .select(*schema.fieldNames()))
         base = self.base.get(name)
         if include_base and base is not None:
@@ -99,26 +110,24 @@ class ListingStore:
             runs = runs.where(F.col("batch_id") < before_batch)
         return runs.agg(F.max("max_seq").alias("max_seq")).first()["max_seq"]
 
-    def write(self, name: str, rows: DataFrame) -> None:
-        """Write rows carrying a ``batch_id`` column, replacing exactly the
-        batches present in them."""
-        schema = schemas.STORE_TABLES.get(name) or schemas.RUNS
-        cols = [c for c in schema.fieldNames() if c != "batch_id"]
-        (rows.select(*cols, F.col("batch_id").cast("bigint"))
-         .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-         .partitionBy("batch_id").parquet(self._path(name)))
+    def _write(self, name: str, rows: DataFrame, attempt: str) -> None:
+        """Write rows carrying a ``batch_id`` column under an attempt."""
+        cols = [c for c in schemas.STORE_TABLES[name].fieldNames() if c != "batch_id"]
+        (rows.select(*cols, F.col("batch_id").cast("bigint")).hint("rebalance", "batch_id")
+         .write.partitionBy("batch_id").parquet(f"{self._path(name)}/attempt={attempt}"))
 
     def commit(self, listings: DataFrame | None, prices: DataFrame | None,
                rejects: DataFrame | None, runs: DataFrame,
                landed: DataFrame | None = None,
                alerts: DataFrame | None = None) -> None:
         """Write one or more batches: data tables first, run rows last."""
+        attempt = f"a{uuid.uuid4().hex}"
         for name, rows in (("listings", listings), ("price_history", prices),
                            ("rejects", rejects), ("landed", landed),
                            ("alerts", alerts)):
             if rows is not None:
-                self.write(name, rows)
+                self._write(name, rows, attempt)
         runs_cols = schemas.RUNS.fieldNames()
-        (runs.select(*[F.col(c).cast(schemas.RUNS[c].dataType) for c in runs_cols])
-         .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-         .partitionBy("batch_id").parquet(self._path("runs")))
+        (runs.select(*[F.col(c).cast(schemas.RUNS[c].dataType) for c in runs_cols],
+                     F.lit(time.time_ns()).alias("committed_at"))
+         .write.parquet(f"{self._path('runs')}/attempt={attempt}"))

@@ -10,6 +10,14 @@ from pricetrail.sources import read_known_listings, read_known_prices, read_prof
 from pricetrail.streaming.ingest import stream_pages, stream_sightings
 
 
+def _landed(root: str, table: str) -> str:
+    """The table's files, whether it is one file or a folder of part files.
+
+    A stream accepts a single file only through a pattern.
+    """
+    return f"{root}/{table}.parque[t]"
+
+
 def _store(spark: SparkSession, root: str, out: str) -> ListingStore:
     return ListingStore(spark, f"{out}/store", base_listings=read_known_listings(spark, root),
                         base_prices=read_known_prices(spark, root))
@@ -19,8 +27,7 @@ def stream_observation_ingest(spark: SparkSession, root: str) -> DataFrame:
     """Stream the landed sightings into a store; returns the price rows added."""
     out = fresh_dir(spark, "stream-sightings")
     store = _store(spark, root, out)
-    stream_sightings(spark, root, store, f"{out}/checkpoint",
-                     name_glob="sightings.parquet")
+    stream_sightings(spark, _landed(root, "sightings"), store, f"{out}/checkpoint")
     return store.table("price_history", include_base=False)
 
 
@@ -28,8 +35,8 @@ def stream_listing_alerts(spark: SparkSession, root: str) -> DataFrame:
     """Stream the landed sightings and return the alerts emitted once each."""
     out = fresh_dir(spark, "stream-alerts")
     store = _store(spark, root, out)
-    stream_sightings(spark, root, store, f"{out}/checkpoint", with_alerts=True,
-                     name_glob="sightings.parquet")
+    stream_sightings(spark, _landed(root, "sightings"), store, f"{out}/checkpoint",
+                     with_alerts=True)
     return store.table("alerts", include_base=False)
 
 
@@ -38,6 +45,6 @@ def stream_page_ingest(spark: SparkSession, root: str) -> DataFrame:
     rows added."""
     out = fresh_dir(spark, "stream-pages")
     store = _store(spark, root, out)
-    stream_pages(spark, root, read_profiles(spark, root), store, f"{out}/checkpoint",
-                 report_root=f"{out}/report", name_glob="fetched_pages.parquet")
+    stream_pages(spark, _landed(root, "fetched_pages"), read_profiles(spark, root), store,
+                 f"{out}/checkpoint", report_root=f"{out}/report")
     return store.table("price_history", include_base=False)

@@ -40,6 +40,23 @@ def test_fixture_page():
     assert (cards[4]["price_text"], cards[4]["title"]) == ("1200", "Cut o")
 
 
+SHORT = {"card_selector": "div.c", "id_attribute": "id", "title_selector": "h2.t", "link_selector": "a.l",
+         "price_selector": "span.p", "details_selector": "span.d"}
+
+
+def test_parts_inside_parts():
+    card, = page_cards('<div class="c"><h2 class="t"><span class="d">2018</span> Kia</h2>'
+                       '<span class="p d">900 < 100</span></div>', SHORT)
+    assert (card["title"], card["price_text"]) == ("2018 Kia", "900 < 100")
+    assert card["details"] == ["2018", "900 < 100"]
+
+
+def test_unclosed_and_nested_cards_are_all_found():
+    cards = page_cards('<div class="c" id="a"><h2 class="t">A</h2><div class="c" id="b"><h2 class="t">B</h2>'
+                       '</div><div class="c" id="e"><h2 class="t">price < 100', SHORT)
+    assert [(c["listing_id"], c["title"]) for c in cards] == [("a", "A"), ("b", "B"), ("e", "price < 100")]
+
+
 def _render(card, prof) -> str:
     def el(sel, text, extra=""):
         tag, cls = sel.split(".")

@@ -7,6 +7,7 @@ import pyarrow.parquet as pq
 
 from pricetrail.plans.ingest import ingest_observations
 from pricetrail.plans.store import ListingStore
+from pricetrail.plans.streams import stream_observation_ingest
 from pricetrail.sources import read_known_listings, read_known_prices, read_sightings
 from pricetrail.streaming.ingest import stream_sightings
 
@@ -89,3 +90,34 @@ def test_stream_restart_resumes(spark, sf001):
     cols = ["id", "car_id", "price", "date"]
     assert _rows(store.table("price_history", include_base=False), cols) == \
         _rows(batch_store.table("price_history", include_base=False), cols)
+
+
+def test_stream_equals_batch_when_days_span_triggers(spark, sf001):
+    """Three interleaved files, one per trigger, redo every landing day twice."""
+    table = pq.read_table(os.path.join(sf001, "sightings.parquet"))
+    landing = tempfile.mkdtemp(prefix="landing-")
+    for j in range(3):
+        pq.write_table(table.take(list(range(j, table.num_rows, 3))), f"{landing}/{j}.parquet")
+    store = _store(spark, sf001, tempfile.mkdtemp() + "/stream")
+    stream_sightings(spark, landing, store, tempfile.mkdtemp() + "/ckpt",
+                     max_files_per_trigger=1, with_alerts=True)
+    batch = _store(spark, sf001, tempfile.mkdtemp() + "/batch")
+    ingest_observations(read_sightings(spark, sf001), batch, with_alerts=True)
+    for name, cols in (("listings", ["id", "url"]), ("price_history", ["id", "car_id", "price", "date"]),
+                       ("rejects", ["seq", "reason"]), ("alerts", ["url", "new_price"])):
+        got, want = (s.table(name, include_base=False) for s in (store, batch))
+        cols = [c for c in cols if c in got.columns]
+        assert _rows(got.fillna(0), cols) == _rows(want.fillna(0), cols), name
+
+
+def test_streams_read_a_table_of_part_files(spark, sf001):
+    root = tempfile.mkdtemp(prefix="tables-")
+    for name in ("known_listings", "known_prices"):
+        os.symlink(os.path.join(sf001, f"{name}.parquet"), f"{root}/{name}.parquet")
+    os.mkdir(f"{root}/sightings.parquet")
+    table = pq.read_table(os.path.join(sf001, "sightings.parquet"))
+    for j in range(2):
+        pq.write_table(table.take(list(range(j, table.num_rows, 2))), f"{root}/sightings.parquet/part-{j}.parquet")
+    cols = ["id", "car_id", "price", "date"]
+    whole = _rows(stream_observation_ingest(spark, sf001), cols)
+    assert whole and _rows(stream_observation_ingest(spark, root), cols) == whole
