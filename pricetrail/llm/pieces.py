@@ -51,6 +51,11 @@ class PieceEncoder:
         self._names = [model.id_to_piece(i) for i in numbers]
         self._pieces = {self._names[i]: (i, model.get_score(i)) for i in numbers
                         if not (model.is_control(i) or model.is_unknown(i) or model.is_byte(i))}
+        # Pieces and their beginnings, so that a search ends where no piece goes on.
+        self._begun = {name: (score, (i,)) for name, (i, score) in self._pieces.items()}
+        for name in self._pieces:
+            for end in range(1, len(name)):
+                self._begun.setdefault(name[:end], (LOWEST, ()))
         self._bytes = [model.piece_to_id(f"<0x{b:02X}>") for b in range(256)]
         self._byte_of = {i: b for b, i in enumerate(self._bytes)}
         self._solved: dict[str, tuple[float, bytes]] = {}
@@ -91,19 +96,27 @@ class PieceEncoder:
 
     def _best(self, text: str) -> tuple[float, bytes]:
         """``paths`` and ``_traced`` over a whole stretch in one plain loop."""
-        n, piece = len(text), self._pieces.get
-        best, step = [0.0] + [LOWEST] * n, [(0, ())] * (n + 1)
+        n, begun = len(text), self._begun.get
+        best, came, step = [0.0] + [LOWEST] * n, [0] * (n + 1), [()] * (n + 1)
         for at in range(n):
             reached = best[at]
             if text[at] not in self._pieces:
                 (end, score, ids), = self._edges(text, at, at + 2 - REACH)
                 if reached + score > best[end]:
-                    best[end], step[end] = reached + score, (at, ids)
-            for end in range(at + 1, min(n, at + REACH) + 1):
-                found = piece(text[at:end])
-                if found is not None and reached + found[1] > best[end]:
-                    best[end], step[end] = reached + found[1], (at, (found[0],))
-        return best[n], self._traced(step, 0, n)
+                    best[end], came[end], step[end] = reached + score, at, ids
+            for end in range(at + 1, n + 1):
+                found = begun(text[at:end])
+                if found is None:
+                    break
+                score = reached + found[0]
+                if score > best[end]:
+                    best[end], came[end], step[end] = score, at, found[1]
+        ids, end = [], n
+        while end:
+            ids.append(step[end])
+            end = came[end]
+        ids = [i for part in reversed(ids) for i in part]
+        return best[n], pack(f"<{len(ids)}I", *ids)
 
     def solve(self, stretch: str) -> tuple[float, bytes]:
         """Best sum and ids of a stretch that no piece leaves."""
@@ -200,25 +213,26 @@ def best_states(matrices: list[np.ndarray]) -> list[int]:
 
 
 def encode_pieces(docs: DataFrame, path: str, chunk: int = CHUNK) -> DataFrame:
-    """``row, doc_id, part, ids``: the ids of every text in one or more parts.
+    """``row, doc_id, part, whole, ids``: the ids of every text in one or more parts.
 
-    ``row`` tells rows of the same ``doc_id`` apart; ids are little-endian
-    unsigned 32-bit integers.
+    ``whole`` says that a text has one part only; else ``row`` tells rows of the
+    same ``doc_id`` apart. Ids are little-endian unsigned 32-bit integers.
     """
 
+    def encode(batches: Iterable[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for batch in batches:
+            yield pd.DataFrame({"doc_id": batch["doc_id"],
+                                "ids": [piece_encoder(path).encode(t) for t in batch["text"]]})
+
     def split(batches: Iterable[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         row = TaskContext.get().partitionId() << 40
         for batch in batches:
             out = []
-            for doc_id, text in zip(batch["doc_id"].tolist(), batch["text"]):
-                if len(text) < chunk:
-                    out.append((row, doc_id, 0, len(text), None, piece_encoder(path).encode(text)))
-                else:
-                    text = PieceEncoder.readable(text)
-                    out += [(row, doc_id, k, min(chunk, len(text) - at), text[at:at + chunk + REACH], None)
-                            for k, at in enumerate(range(0, len(text), chunk))]
+            for doc_id, text in zip(batch["doc_id"].tolist(), map(PieceEncoder.readable, batch["text"])):
+                out += [(row, doc_id, k, min(chunk, len(text) - at), text[at:at + chunk + REACH])
+                        for k, at in enumerate(range(0, len(text), chunk))]
                 row += 1
-            yield pd.DataFrame(out, columns=["row", "doc_id", "part", "size", "text", "ids"])
+            yield pd.DataFrame(out, columns=["row", "doc_id", "part", "size", "text"])
 
     def transfers(batches: Iterable[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
@@ -236,14 +250,16 @@ def encode_pieces(docs: DataFrame, path: str, chunk: int = CHUNK) -> DataFrame:
                 piece_encoder(path).between(t, n, s, e)
                 for t, n, s, e in zip(batch["text"], batch["size"], batch["state"], batch["end"])]})
 
-    parts = saved(keyed_texts(docs).mapInPandas(
-        split, "row long, doc_id long, part long, size long, text string, ids binary"), "text-parts")
-    giant = parts.where("text is not null").drop("ids")
+    texts = keyed_texts(docs)
+    giant = saved(texts.where(F.length("text") >= chunk).mapInPandas(
+        split, "row long, doc_id long, part long, size long, text string"), "text-parts")
     cuts = (giant.mapInPandas(transfers, "row long, part long, matrix binary")
             .groupBy("row").applyInPandas(states, "row long, part long, state long, end long"))
     traced = giant.join(cuts, ["row", "part"]).mapInPandas(trace, "row long, doc_id long, part long, ids binary")
-    return (parts.where("text is null").select("row", "doc_id", "part", "ids").union(traced)
-            .withColumn("doc_id", real_id()))
+    short = texts.where(F.length("text") < chunk).mapInPandas(encode, "doc_id long, ids binary")
+    return (short.select(F.lit(None).cast("long").alias("row"), "doc_id", F.lit(0).cast("long").alias("part"),
+                         F.lit(True).alias("whole"), "ids")
+            .union(traced.select("row", "doc_id", "part", F.lit(False), "ids")).withColumn("doc_id", real_id()))
 
 
 def decode_pieces(encoded: DataFrame, path: str) -> DataFrame:
@@ -253,11 +269,8 @@ def decode_pieces(encoded: DataFrame, path: str) -> DataFrame:
         for batch in batches:
             yield batch.assign(text=[piece_encoder(path).decode(ids) for ids in batch["ids"]])
 
-    whole = encoded.where("part = 0 and ids is not null").select("row", "doc_id", "ids")
-    several = encoded.groupBy("row").agg(F.count("*").alias("n")).where("n > 1").select("row")
-    several = saved(several, "split-texts")
-    joined = (encoded.join(several, "row", "left_semi").groupBy("row", "doc_id").agg(
+    joined = (encoded.where(~F.col("whole")).groupBy("row", "doc_id").agg(
         F.array_sort(F.collect_list(F.struct("part", "ids"))).alias("parts"))
-        .select("row", "doc_id", F.aggregate("parts", F.lit(b""), lambda a, p: F.concat(a, p["ids"])).alias("ids")))
-    return whole.join(several, "row", "left_anti").union(joined).mapInPandas(
-        decode, "row long, doc_id long, ids binary, text string").drop("row")
+        .select("doc_id", F.aggregate("parts", F.lit(b""), lambda a, p: F.concat(a, p["ids"])).alias("ids")))
+    return encoded.where("whole").select("doc_id", "ids").union(joined).mapInPandas(
+        decode, "doc_id long, ids binary, text string")
