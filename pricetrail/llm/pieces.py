@@ -22,6 +22,7 @@ Null and empty texts have no ids. Repeated rows are encoded like any others.
 from __future__ import annotations
 
 from collections.abc import Iterable, Iterator
+from itertools import chain, groupby
 from struct import pack
 
 import numpy as np
@@ -31,6 +32,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from pricetrail.llm.storage import keyed_texts, real_id, saved
+from pricetrail.llm.tokenization import in_groups
 
 CHUNK = 1 << 15
 REACH = 16
@@ -38,6 +40,58 @@ CACHED = 200_000
 BYTE_SCORE = -100_000.0
 SPACE, LITERAL = "▁", "\U0010ffff"
 LOWEST = float("-inf")
+LONGEST_LEARNT = 32
+LEARNT_AT_ONCE = 1 << 14
+
+
+class PieceTrie:
+    """All pieces as a tree of characters, to solve many short texts at once.
+
+    Nodes are numbered from the root by level, so the keys (parent, character) of
+    nodes 1, 2, ... ascend and a binary search finds a node's child.
+    """
+
+    def __init__(self, pieces: dict[str, tuple[int, float]]):
+        begun = sorted({name[:end] for name in pieces for end in range(1, len(name) + 1)}, key=len)
+        keys, ids, scores, number = [], [0], [LOWEST], {"": 0}
+        for _, same in groupby(begun, key=len):
+            for key, name in sorted((number[name[:-1]] << 21 | ord(name[-1]), name) for name in same):
+                number[name] = len(ids)
+                found = pieces.get(name, (0, LOWEST))
+                keys.append(key)
+                ids.append(found[0])
+                scores.append(found[1])
+        self._keys, self._ids, self._scores = np.array(keys), np.array(ids, dtype="<u4"), np.array(scores)
+
+    def best(self, texts: list[str]) -> Iterator[tuple[float, bytes]]:
+        """Best sum and ids of each text; every character must be a piece."""
+        sizes = np.fromiter(map(len, texts), dtype=np.int64, count=len(texts))
+        width, every = int(sizes.max()), np.arange(len(texts))
+        characters = np.array(texts, dtype=f"<U{width}").view(np.uint32).reshape(-1, width).T.astype(np.int64)
+        best = np.full((width + 1, len(texts)), LOWEST)
+        best[0] = 0.0
+        came, last = np.zeros(best.shape, dtype=np.int64), np.zeros(best.shape, dtype=np.int64)
+        for at in range(width):
+            live, node = every, np.zeros(len(texts), dtype=np.int64)
+            for end in range(at + 1, width + 1):
+                key = node << 21 | characters[end - 1, live]
+                node = np.minimum(np.searchsorted(self._keys, key), len(self._keys) - 1)
+                goes_on = self._keys[node] == key
+                live, node = live[goes_on], node[goes_on] + 1
+                if not len(live):
+                    break
+                score = best[at, live] + self._scores[node]
+                better = score > best[end, live]
+                row = live[better]
+                best[end, row], came[end, row], last[end, row] = score[better], at, node[better]
+        ids, counts, end = np.zeros((len(texts), width), dtype="<u4"), np.zeros(len(texts), dtype=np.int64), sizes
+        for k in range(width - 1, -1, -1):
+            ids[:, k] = self._ids[last[end, every]]
+            counts += end > 0
+            end = came[end, every]
+        plain, stops = ids.tobytes(), 4 * width * (every + 1)
+        for score, start, stop in zip(best[sizes, every].tolist(), (stops - 4 * counts).tolist(), stops.tolist()):
+            yield score, plain[start:stop]
 
 
 class PieceEncoder:
@@ -51,12 +105,10 @@ class PieceEncoder:
         self._names = [model.id_to_piece(i) for i in numbers]
         self._pieces = {self._names[i]: (i, model.get_score(i)) for i in numbers
                         if not (model.is_control(i) or model.is_unknown(i) or model.is_byte(i))}
-        # Pieces and their beginnings, so that a search ends where no piece goes on.
-        self._begun = {name: (score, (i,)) for name, (i, score) in self._pieces.items()}
-        for name in self._pieces:
-            for end in range(1, len(name)):
-                self._begun.setdefault(name[:end], (LOWEST, ()))
         self._bytes = [model.piece_to_id(f"<0x{b:02X}>") for b in range(256)]
+        # An ASCII character without a piece has one byte, which serves as its piece.
+        learnt = {chr(b): (self._bytes[b], BYTE_SCORE) for b in range(128)} | self._pieces
+        self._trie, self._learnt = PieceTrie(learnt), learnt.keys()
         self._byte_of = {i: b for b, i in enumerate(self._bytes)}
         self._solved: dict[str, tuple[float, bytes]] = {}
 
@@ -95,28 +147,18 @@ class PieceEncoder:
         return pack(f"<{len(ids)}I", *ids)
 
     def _best(self, text: str) -> tuple[float, bytes]:
-        """``paths`` and ``_traced`` over a whole stretch in one plain loop."""
-        n, begun = len(text), self._begun.get
-        best, came, step = [0.0] + [LOWEST] * n, [0] * (n + 1), [()] * (n + 1)
-        for at in range(n):
-            reached = best[at]
-            if text[at] not in self._pieces:
-                (end, score, ids), = self._edges(text, at, at + 2 - REACH)
-                if reached + score > best[end]:
-                    best[end], came[end], step[end] = reached + score, at, ids
-            for end in range(at + 1, n + 1):
-                found = begun(text[at:end])
-                if found is None:
-                    break
-                score = reached + found[0]
-                if score > best[end]:
-                    best[end], came[end], step[end] = score, at, found[1]
-        ids, end = [], n
-        while end:
-            ids.append(step[end])
-            end = came[end]
-        ids = [i for part in reversed(ids) for i in part]
-        return best[n], pack(f"<{len(ids)}I", *ids)
+        best, step = self.paths(text, 0, len(text))
+        return best[len(text)], self._traced(step, 0, len(text))
+
+    def learn(self, stretches: Iterable[str]) -> None:
+        """Solve all short stretches of characters that are ASCII or have a piece."""
+        if len(self._solved) > CACHED:
+            self._solved.clear()
+        unseen = [s for s in set(stretches) if s not in self._solved and len(s) <= LONGEST_LEARNT
+                  and self._learnt >= set(s)]
+        for at in range(0, len(unseen), LEARNT_AT_ONCE):
+            part = unseen[at:at + LEARNT_AT_ONCE]
+            self._solved.update(zip(part, self._trie.best(part)))
 
     def solve(self, stretch: str) -> tuple[float, bytes]:
         """Best sum and ids of a stretch that no piece leaves."""
@@ -141,8 +183,19 @@ class PieceEncoder:
                 spaces = ""
         return parts + [spaces] if spaces else parts
 
-    def encode(self, text: str) -> bytes:
-        return b"".join(self.solve(s)[1] for s in self.stretches(self.readable(text)))
+    def encode(self, texts: Iterable[str]) -> Iterator[bytes]:
+        """The ids of each text, in order."""
+        for group in in_groups(texts):
+            split = [self.stretches(self.readable(t)) for t in group]
+            self.learn(chain.from_iterable(split))
+            for stretches in split:
+                yield b"".join([self.solve(s)[1] for s in stretches])
+
+    def _within(self, text: str) -> list[tuple[float, bytes]]:
+        """Best sum and ids of every stretch of a part that no piece leaves."""
+        found = self.stretches(text)
+        self.learn(found)
+        return [self.solve(s) for s in found]
 
     def _parts(self, text: str, size: int) -> tuple[int, int]:
         """The first and last place within a chunk that no piece crosses."""
@@ -163,7 +216,7 @@ class PieceEncoder:
                 ends = self.paths(text, state, size)[0][size:size + REACH]
                 out[state, :len(ends)] = ends
             return out
-        middle = sum(self.solve(s)[0] for s in self.stretches(text[first:last]))
+        middle = sum(score for score, _ in self._within(text[first:last]))
         ends = self.paths(text[last:], 0, size - last)[0][size - last:size - last + REACH]
         for state in range(min(REACH, first + 1)):
             head = self.paths(text[:first], state, first)[0][first]
@@ -176,7 +229,7 @@ class PieceEncoder:
         if first == size:
             return self._traced(self.paths(text, state, size)[1], state, size + end)
         return (self._traced(self.paths(text[:first], state, first)[1], state, first)
-                + b"".join(self.solve(s)[1] for s in self.stretches(text[first:last]))
+                + b"".join(ids for _, ids in self._within(text[first:last]))
                 + self._traced(self.paths(text[last:], 0, size - last)[1], 0, size - last + end))
 
     def decode(self, ids: bytes) -> str:
@@ -221,8 +274,7 @@ def encode_pieces(docs: DataFrame, path: str, chunk: int = CHUNK) -> DataFrame:
 
     def encode(batches: Iterable[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
-            yield pd.DataFrame({"doc_id": batch["doc_id"],
-                                "ids": [piece_encoder(path).encode(t) for t in batch["text"]]})
+            yield pd.DataFrame({"doc_id": batch["doc_id"], "ids": list(piece_encoder(path).encode(batch["text"]))})
 
     def split(batches: Iterable[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         row = TaskContext.get().partitionId() << 40

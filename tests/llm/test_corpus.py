@@ -214,6 +214,14 @@ def test_piece_chunks_agree_with_the_whole_text(spark):
         assert total(decoded[i].ids) == pytest.approx(encoder.paths(whole, 0, len(whole))[0][-1] if whole else 0)
 
 
+def test_pieces_of_words_solved_together_are_those_of_each_alone():
+    encoder = pieces.PieceEncoder(tokenizer("piece_bpe_32k.model"))
+    words = ["▁tokens", "▁a", "▁▁▁", "x\ny\tz", "▁internationalisation", "12345", "▁été", "aaaaaaaaaaaaaaaaaaaaaaaa"]
+    encoder.learn(words)
+    assert encoder._solved.keys() == set(words)
+    assert all(encoder._solved[w] == encoder._best(w) for w in words)
+
+
 def test_token_totals_ignore_repeats_and_follow_revisions(spark):
     totals = TokenTotals(spark, fresh_dir(spark, "totals"))
     rows = lambda *r: spark.createDataFrame(r, "source string, lang string, tokenizer string, n_tokens long, change int")
