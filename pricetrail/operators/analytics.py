@@ -219,3 +219,56 @@ def market_trend(listings: DataFrame, history: DataFrame,
                     (F.try_divide(F.col("avg_price") - F.col("prev_avg"),
                                   F.col("prev_avg")) * F.lit(100))
                     .alias("change_percent")))
+
+
+def price_drop_streaks(listings: DataFrame, history: DataFrame) -> DataFrame:
+    """Each listing's longest run of consecutive price drops.
+
+    Works on daily closes above 0. A higher close ends a run; an equal one
+    neither ends nor lengthens it. Among equally long runs the latest counts;
+    listings without a drop are absent. Columns: id, url, drops, start_price,
+    end_price, total_fall, fall_percent, first_drop_on, last_drop_on.
+    """
+    by_day = Window.partitionBy("car_id").orderBy("date")
+    closes = (daily_close_prices(history).where(F.col("price") != 0)
+              .withColumn("before", F.lag("price").over(by_day))
+              .withColumn("run", F.count_if(F.col("price") > F.col("before")).over(by_day)))
+    runs = (closes.where(F.col("price") < F.col("before")).groupBy("car_id", "run").agg(
+        F.count(F.lit(1)).alias("drops"), F.min_by("before", "date").alias("start_price"),
+        F.max_by("price", "date").alias("end_price"), F.min("date").alias("first_drop_on"),
+        F.max("date").alias("last_drop_on")))
+    longest = runs.groupBy("car_id").agg(F.max(F.struct(
+        "drops", "run", "start_price", "end_price", "first_drop_on", "last_drop_on")).alias("r"))
+    fall = F.col("start_price") - F.col("end_price")
+    return (longest.select(F.col("car_id").alias("id"), "r.*").join(listings.select("id", "url"), "id")
+            .select("id", "url", "drops", "start_price", "end_price", fall.alias("total_fall"),
+                    (fall / F.col("start_price") * 100).alias("fall_percent"),
+                    "first_drop_on", "last_drop_on"))
+
+
+def segment_supply_trend(observations: DataFrame) -> DataFrame:
+    """Distinct listings seen per make, model and week, and their mean price.
+
+    A listing counts under the make and model of its first sighting, with its
+    last price of the week; unknown prices (0) stay out of the mean. Changes
+    are percentages of the week just before, NULL without one. Columns: make,
+    model, week_start, listings, avg_price, listings_change_percent,
+    price_change_percent.
+    """
+    seen = F.struct("observed_on", "seq")
+    weekly = observations.groupBy("url", week_start(F.col("observed_on")).alias("week_start")).agg(
+        F.max_by("price", seen).alias("price"),
+        F.min(F.struct("observed_on", "seq", "make", "model")).alias("first"))
+    # One row per week is left of every listing, however often it was seen.
+    named = weekly.withColumn("first", F.min("first").over(Window.partitionBy("url")))
+    supply = named.groupBy("first.make", "first.model", "week_start").agg(
+        F.count(F.lit(1)).alias("listings"), F.avg(F.nullif("price", F.lit(0.0))).alias("avg_price"))
+    by_week = Window.partitionBy("make", "model").orderBy("week_start")
+    follows = F.lag("week_start").over(by_week) == F.date_sub("week_start", 7)
+
+    def change(name: str):
+        percent = percent_change(F.col(name), F.lag(name).over(by_week))
+        return F.when(follows, F.when(F.abs(percent) <= 1e-9, 0.0).otherwise(percent))
+
+    return supply.select("*", change("listings").alias("listings_change_percent"),
+                         change("avg_price").alias("price_change_percent"))

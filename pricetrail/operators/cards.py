@@ -90,6 +90,21 @@ def rejected(normalized: DataFrame) -> DataFrame:
     return normalized.where(F.col("reason").isNotNull()).select(*REJECT_COLUMNS)
 
 
+def misread_prices(cards: DataFrame) -> DataFrame:
+    """Cards whose price uses the dot as thousands mark ('$15.500').
+
+    Extraction reads the dot as decimal mark, so it takes such a price far
+    too low or, with several dots, rejects the card. Columns: seq, website,
+    price_text, read_price (NULL if rejected), meant_price.
+    """
+    kept = F.regexp_replace("price_text", "[^0-9.,]", "")
+    meant = F.replace(F.replace(kept, F.lit("."), F.lit("")), F.lit(","), F.lit("."))
+    return (distinct_cards(cards).where(kept.rlike(r"^[1-9][0-9]{0,2}(\.[0-9]{3})+(,[0-9]{1,2})?$"))
+            .select(card_seq(F.col("page_id"), F.col("card_pos")).alias("seq"), "website", "price_text",
+                    parse_price(F.col("price_text")).alias("read_price"),
+                    meant.cast("double").alias("meant_price")))
+
+
 def reject_counts(rejects: DataFrame) -> DataFrame:
     """Rejected cards per website and reason."""
     return rejects.groupBy("website", "reason").agg(

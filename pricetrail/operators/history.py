@@ -101,8 +101,17 @@ def price_log_rows(classified: DataFrame, extra: Sequence[str] = ()) -> DataFram
 
 def new_listings(observations: DataFrame,
                  listings: DataFrame | None = None) -> DataFrame:
-    """Insert each URL not in ``listings`` once, from its first sighting."""
-    return new_listing_rows(classify(observations, listings, None))
+    """Insert each URL not in ``listings`` once, from its first sighting.
+
+    First sightings need no order among the others, so they are a grouped
+    minimum, which combines a hot URL's rows before the shuffle.
+    """
+    first = F.min_by(F.struct(*OBSERVATION_COLUMNS), F.struct(*ORDER)).alias("first")
+    rows = observations.where(F.col("url").isNotNull()).groupBy("url").agg(first)
+    if listings is not None:
+        rows = rows.join(listings.select("url"), "url", "left_anti")
+    return (rows.select("first.*").withColumnsRenamed({"seq": "id", "observed_on": "first_seen"})
+            .select(*LISTING_COLUMNS))
 
 
 def price_history_log(observations: DataFrame, listings: DataFrame | None = None,

@@ -86,5 +86,9 @@ def cards_to_observations(spark: SparkSession, root: str) -> DataFrame:
     return C.accepted(_normalized(spark, root))
 
 
+def misread_prices(spark: SparkSession, root: str) -> DataFrame:
+    return C.misread_prices(read_cards(spark, root))
+
+
 def reject_counts(spark: SparkSession, root: str) -> DataFrame:
     return C.reject_counts(card_rejects(spark, root))

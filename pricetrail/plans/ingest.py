@@ -14,16 +14,11 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from pricetrail.functions import utc_date
-from pricetrail.operators.bounded import broadcast_bounded
 from pricetrail import schemas
 from pricetrail.operators.history import (classify, listing_alerts,
                                           new_listing_rows, price_log_rows)
 from pricetrail.plans.store import ListingStore
-from pricetrail.session import ensure_checkpoint_dir
-
-# Landing days are calendar days: a century of daily runs stays far below
-# this bound, so the per-day tables can be broadcast.
-MAX_RUN_DAYS = 100_000
+from pricetrail.session import ensure_checkpoint_dir, fresh_dir
 
 
 def batch_id_of(batch_date) -> F.Column:
@@ -45,7 +40,11 @@ def flag_late(sightings: DataFrame, committed_max_seq: int | None = None) -> Dat
     if committed_max_seq is not None:
         prior = prior.withColumn("prior_max", F.greatest(
             F.col("prior_max"), F.lit(committed_max_seq).cast("bigint")))
-    prior = broadcast_bounded(prior.select("batch_date", "prior_max"), MAX_RUN_DAYS)
+    # Written once, the day table has a known size, by which Spark picks the join.
+    path = fresh_dir(sightings.sparkSession, "landing-days")
+    prior = prior.select("batch_date", "prior_max")
+    prior.write.parquet(path)
+    prior = sightings.sparkSession.read.schema(prior.schema).parquet(path)
     return (landed.join(prior, "batch_date", "inner")
             .withColumn("is_late", F.coalesce(F.col("seq") <= F.col("prior_max"),
                                               F.lit(False)))

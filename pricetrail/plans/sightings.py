@@ -183,6 +183,15 @@ def tracked_market_trend(spark: SparkSession, root: str,
     return A.market_trend(store.listings(), store.prices(), as_of=as_of)
 
 
+def price_drop_streaks(spark: SparkSession, root: str) -> DataFrame:
+    store = tracked_store(spark, root)
+    return A.price_drop_streaks(store.listings(), store.prices())
+
+
+def segment_supply_trend(spark: SparkSession, root: str) -> DataFrame:
+    return A.segment_supply_trend(read_sightings(spark, root))
+
+
 def tracked_market_report(spark: SparkSession, root: str) -> DataFrame:
     store = tracked_store(spark, root)
     out = fresh_dir(spark, "tracked-report")
