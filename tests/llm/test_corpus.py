@@ -9,6 +9,7 @@ import zlib
 import numpy as np
 import pytest
 from pyspark.sql import functions as F
+from sentencepiece import SentencePieceProcessor
 from tokenizers import Tokenizer
 
 from pricetrail.llm import personal_data, pieces, quality
@@ -197,21 +198,25 @@ def test_fingerprints(spark):
     assert found[1].fingerprint == found[2].fingerprint and found[1].near_other == 0
 
 
-def test_piece_chunks_agree_with_the_whole_text(spark):
-    model = tokenizer("piece_bpe_32k.model")
-    texts = [*ODD, "no" * 300, "a  b   c " * 30]
-    encoded = pieces.encode_pieces(table(spark, texts), model, chunk=50)
-    assert encoded.where("part > 0").count() > 0
-    decoded = {r.doc_id: r for r in pieces.decode_pieces(encoded, model).collect()}
-    encoder = pieces.piece_encoder(model)
+def library_pieces(model, text):
+    """The library's ids; it reads U+2581 as a space, so that goes in as another character without a piece."""
+    ids = " ".join(map(str, model.encode(text.replace("▁", "\U0010ffff"))))
+    as_bytes = lambda c: " ".join(str(model.piece_to_id(f"<0x{b:02X}>")) for b in c.encode())
+    return [int(i) for i in ids.replace(as_bytes("\U0010ffff"), as_bytes("▁")).split()]
 
-    def total(ids):
-        return sum(encoder._pieces.get(encoder._names[i], (0, pieces.BYTE_SCORE))[1] for i in as_ids(ids))
 
+@pytest.mark.parametrize("chunk", [50, pieces.CHUNK])
+def test_pieces_are_those_of_the_library_in_chunks_too(spark, chunk):
+    path = tokenizer("piece_bpe_32k.model")
+    texts = [*ODD, "no" * 300, "a  b   c " * 30, "and that is whatever they understand", "名前東京都の人" * 40,
+             "thewordsofthistexthavenospacesbetweenthem" * 9]
+    encoded = pieces.encode_pieces(table(spark, texts), path, chunk=chunk)
+    assert (encoded.where("part > 0").count() > 0) == (chunk == 50)
+    decoded = {r.doc_id: r for r in pieces.decode_pieces(encoded, path).collect()}
+    model = SentencePieceProcessor(model_file=path)
     for i, text in enumerate(texts):
         assert decoded[i].text == (text or "")
-        whole = encoder.readable(text or "")
-        assert total(decoded[i].ids) == pytest.approx(encoder.paths(whole, 0, len(whole))[0][-1] if whole else 0)
+        assert as_ids(decoded[i].ids) == library_pieces(model, text or "")
 
 
 def test_pieces_of_words_solved_together_are_those_of_each_alone():
