@@ -162,6 +162,19 @@ def test_strict_spans_and_redaction(spark):
     assert {r.text for r in masked.collect()} == {"call <phone> now", None}
 
 
+def test_numbers_side_by_side_are_found_one_by_one(spark):
+    # Invented numbers; the first three cards pass the Luhn check, the others do not.
+    cards = ["4111111111111111", "5500005555555559", "4012888888881881", "4222222222222221", "4111111111111112"]
+    texts = [f"paid with {cards[i % 5]} on day {i}, call +1 ({200 + i}) 555-0{100 + i} or see 2024-01-{10 + i % 20} 1{i % 10}:30"
+             for i in range(400)]
+    model = personal_data.fit_spans(table(spark, texts))
+    pairs = {f"cards {cards[0]} {cards[1]} here": "cards <card> <card> here",
+             f"call +1 (724) 555-0100 {cards[2]} now": "call <phone> <card> now",
+             "made 2024-01-15 10:30 in time": "made 2024-01-15 10:30 in time"}
+    masked = personal_data.without_personal_data(table(spark, list(pairs)), model).collect()
+    assert {r.text for r in masked} == set(pairs.values())
+
+
 def test_embedding_links_match_double_precision(spark):
     rng = np.random.default_rng(5)
     base = rng.normal(size=(8, 24))
