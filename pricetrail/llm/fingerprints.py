@@ -8,8 +8,13 @@ and a binary search finds how far two texts agree.
 A fingerprint keeps the length and the prefix hashes at up to 32 even steps,
 whose width is a power of two, so that the steps of texts of different length
 coincide. Equal texts have equal fingerprints. The likeness of two fingerprints
-is the share of the longer text that lies in equal spans at equal places. Null
-and empty texts have the same fingerprint and a likeness of 1.
+is the share of the longer text that lies in equal spans at equal places.
+
+The likeness of two texts is the share of the longer one in stretches that both
+have, wherever they lie. Spans of ``SPAN`` characters are compared at about every
+eighth place, chosen by their own hash, so that a text and its edited copy choose
+the same ones; each match is then extended both ways as far as the texts agree.
+Null and empty texts have the same fingerprint and a likeness of 1.
 """
 
 from __future__ import annotations
@@ -27,6 +32,8 @@ from pricetrail.llm.storage import NO_ID, in_small_batches, real_id
 PRIMES = (2147483647, 2147483629)
 BASES = (911382323, 972663749)
 STEPS = 32
+SPAN = 32
+CHOSEN = 8
 _powers = np.ones((2, 1), dtype=np.uint64)
 
 
@@ -69,6 +76,56 @@ class PrefixHashes:
         return low
 
 
+    def common_before(self, i: int, other: PrefixHashes, j: int) -> int:
+        """How many characters before ``i`` agree with those of ``other`` before ``j``."""
+        low, high = 0, min(i, j)
+        while low < high:
+            mid = (low + high + 1) // 2
+            if self.span(i - mid, i, max(0, j - i)) == other.span(j - mid, j, max(0, i - j)):
+                low = mid
+            else:
+                high = mid - 1
+        return low
+
+    def chosen_spans(self, top: int) -> tuple[np.ndarray, np.ndarray]:
+        """Places of the spans that their hash chooses, and the hashes as if all began at ``top``."""
+        prime, sums = np.uint64(PRIMES[0]), self.sums[0]
+        count = max(0, len(self) - SPAN + 1)
+        shifts = _powers_to(top + 1)[0, top - count + 1:top + 1][::-1]
+        hashes = (sums[SPAN:] + prime - sums[:count]) % prime * shifts % prime if count else sums[:0]
+        places = np.flatnonzero(hashes % np.uint64(CHOSEN) == 0)
+        return places, hashes[places]
+
+
+def text_likeness(a: PrefixHashes, b: PrefixHashes) -> float:
+    """Share of the longer text in stretches that both texts have."""
+    n, m = len(a), len(b)
+    if not n or not m:
+        return float(n == m)
+    in_a, in_b = np.zeros(n, dtype=bool), np.zeros(m, dtype=bool)
+
+    def share(i: int, j: int) -> int:
+        back, ahead = a.common_before(i, b, j), a.common_extension(i, b, j)
+        in_a[i - back:i + ahead] = in_b[j - back:j + ahead] = True
+        return ahead
+
+    end_a = end_b = share(0, 0)
+    share(n, m)
+    (places, hashes), (others, found) = a.chosen_spans(max(n, m)), b.chosen_spans(max(n, m))
+    order = np.argsort(found, kind="stable")
+    others, found = others[order], found[order]
+    first, stop = np.searchsorted(found, hashes), np.searchsorted(found, hashes, side="right")
+    for k in np.flatnonzero(first < stop).tolist():
+        i = int(places[k])
+        if not in_a[i:i + SPAN].all():
+            # Of repeated spans, the next one after the last match most likely continues it.
+            same = others[first[k]:stop[k]]
+            j = int(same[np.searchsorted(same, end_b + max(0, i - end_a) - SPAN) % len(same)])
+            ahead = share(i, j)
+            end_a, end_b = i + ahead, j + ahead
+    return int(min(in_a.sum(), in_b.sum())) / max(n, m)
+
+
 def _width(n: int) -> int:
     width = 1
     while width * STEPS < n:
@@ -76,9 +133,9 @@ def _width(n: int) -> int:
     return width
 
 
-def fingerprint(text: str) -> tuple[int, np.ndarray]:
+def fingerprint(text: str | PrefixHashes) -> tuple[int, np.ndarray]:
     """Length, and the two prefix hashes at each step and at the end."""
-    hashes = PrefixHashes(text)
+    hashes = PrefixHashes(text) if isinstance(text, str) else text
     n = len(hashes)
     places = np.append(np.arange(0, n, _width(n)), n)
     return n, hashes.sums[0, places] << np.uint64(32) | hashes.sums[1, places]
@@ -109,7 +166,7 @@ def as_string(mark: tuple[int, np.ndarray]) -> str:
 
 
 def compare_texts(rows: DataFrame, others: list[str], digests: Iterable[str] = ()) -> DataFrame:
-    """Fingerprints of ``text`` and of the columns ``others``, and their likeness.
+    """Fingerprints of ``text`` and of the columns ``others``, and the likeness of the texts.
 
     Returns ``doc_id``, ``n_chars`` and ``fingerprint``, then for each other
     column ``<name>_fingerprint`` and ``near_<name>``, and ``<name>_sha256`` for
@@ -119,13 +176,17 @@ def compare_texts(rows: DataFrame, others: list[str], digests: Iterable[str] = (
 
     def compare(batches: Iterable[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
-            marks = [fingerprint(t) for t in batch["text"]]
-            out = {"doc_id": batch["doc_id"], "n_chars": [m[0] for m in marks],
-                   "fingerprint": list(map(as_string, marks))}
+            out = {"doc_id": batch["doc_id"], "n_chars": [], "fingerprint": []}
+            out |= {f"{kind}{name}{end}": [] for name in others for kind, end in (("", "_fingerprint"), ("near_", ""))}
+            # The prefix hashes of one row at a time are held.
+            for text, *rest in zip(batch["text"], *(batch[name] for name in others)):
+                own = PrefixHashes(text)
+                out["n_chars"].append(len(own))
+                out["fingerprint"].append(as_string(fingerprint(own)))
+                for name, other in zip(others, map(PrefixHashes, rest)):
+                    out[f"{name}_fingerprint"].append(as_string(fingerprint(other)))
+                    out[f"near_{name}"].append(text_likeness(own, other))
             for name in others:
-                found = [fingerprint(t) for t in batch[name]]
-                out[f"{name}_fingerprint"] = list(map(as_string, found))
-                out[f"near_{name}"] = [likeness(a, b) for a, b in zip(marks, found)]
                 if name in digests:
                     out[f"{name}_sha256"] = [sha256(t.encode("utf-8")).hexdigest() for t in batch[name]]
             yield pd.DataFrame(out)

@@ -211,6 +211,15 @@ def test_fingerprints(spark):
     assert found[1].fingerprint == found[2].fingerprint and found[1].near_other == 0
 
 
+def test_likeness_of_texts_survives_insertions(spark):
+    text = " ".join(f"word{i * i % 977}" for i in range(500))
+    edited = [text[:9] + "#" + text[9:], text[2000:] + text[:2000], text[:1000] + "##" + text[1100:], "x" * 4000]
+    found = {r.doc_id: r.near_other for r in
+             compare_texts(table(spark, edited).withColumn("other", F.lit(text)), ["other"]).collect()}
+    assert found[0] == pytest.approx(len(text) / (len(text) + 1)) and found[1] > 0.99
+    assert found[2] == pytest.approx(1 - 100 / len(text), abs=0.01) and found[3] < 0.01
+
+
 def library_pieces(model, text):
     """The library's ids; it reads U+2581 as a space, so that goes in as another character without a piece."""
     ids = " ".join(map(str, model.encode(text.replace("▁", "\U0010ffff"))))
