@@ -3,11 +3,11 @@
 Two documents are linked if the intersection of their word-shingle sets is at
 least ``percent`` of the union. The steps:
 
-1. Each text gives its set's digest, the keys of 24 bands of 4 MinHash samples
-   and an odd sketch of 512 samples. Documents with equal sets form a class and
+1. Each text gives its set's digest, the keys of bands of MinHash samples (24 of
+   4 for 80 %, more for less) and an odd sketch of 512 samples. Documents with equal sets form a class and
    go on as one row, so copies cost nothing further, however many there are.
-2. Classes that share a band key are candidates. Sets 80 % alike share none
-   with a probability of 3 in a million.
+2. Classes that share a band key are candidates. Sets ``percent`` alike share
+   none with a probability of 3 in a million.
 3. Each class is compared with the first class of each of its bands. This
    connects most of a large group of near copies without forming its pairs.
 4. Only pairs of a shared band that are still unconnected are then compared.
@@ -40,8 +40,9 @@ SIGNATURES = "doc_id long, n_shingles long, digest binary, bands array<long>, sk
 SETS_KEPT = 500
 
 
-def signatures(docs: DataFrame, size: int) -> DataFrame:
+def signatures(docs: DataFrame, size: int, percent: int) -> DataFrame:
     """Set size, set digest, band keys and odd sketch of every text."""
+    bands, rows_each = sketches.bands_for(percent)
 
     def sign(batches: Iterable[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
@@ -53,7 +54,7 @@ def signatures(docs: DataFrame, size: int) -> DataFrame:
                     continue
                 least = sketches.samples(found)
                 rows.append((doc_id, len(found), xxhash.xxh3_128_digest(found.tobytes()),
-                             sketches.band_keys(least), sketches.odd_sketch(least)))
+                             sketches.band_keys(least, bands, rows_each), sketches.odd_sketch(least)))
             yield pd.DataFrame(rows, columns=["doc_id", "n_shingles", "digest", "bands", "sketch"])
 
     return keyed_texts(docs).mapInPandas(sign, SIGNATURES)
@@ -92,7 +93,7 @@ def near_duplicates(docs: DataFrame, size: int = 5, percent: int = 80) -> DataFr
     ``component_id`` is the least ``doc_id`` that links reach, the document's own
     included; the document that bears it is the one to keep.
     """
-    signed = saved(signatures(docs, size), "signatures")
+    signed = saved(signatures(docs, size, percent), "signatures")
     classes = saved(signed.where("n_shingles > 0").groupBy("digest").agg(
         F.min("doc_id").alias("id"), F.first("n_shingles").alias("n_shingles"),
         F.first("bands").alias("bands"), F.first("sketch").alias("sketch")), "classes")
@@ -117,7 +118,7 @@ def near_duplicates(docs: DataFrame, size: int = 5, percent: int = 80) -> DataFr
     open_rows = saved(placed.join(apart, "key", "left_semi")
                       .join(classes.select("id", "n_shingles", "sketch", "bands"), "id"), "open-bands")
     band = F.col("x.band")
-    earlier = F.exists(F.sequence(F.lit(0), F.lit(sketches.BANDS - 1)),
+    earlier = F.exists(F.sequence(F.lit(0), F.lit(sketches.bands_for(percent)[0] - 1)),
                        lambda i: (i < band) & (F.get("x.bands", i) == F.get("y.bands", i)))
     pairs = (open_rows.alias("x").join(open_rows.alias("y"), (F.col("x.key") == F.col("y.key"))
              & (F.col("x.id") < F.col("y.id")) & (F.col("x.component") != F.col("y.component"))

@@ -14,14 +14,13 @@ import numpy as np
 from pricetrail.llm.shingles import mixed
 
 SAMPLES = 512
-BANDS = 24
-BAND_ROWS = 4
+MOST_BAND_ROWS = 4
+MISSED = 3.3e-6
 SKETCH_BITS = 2048
 _SEEDS = mixed(np.arange(1, 2 * SAMPLES + 1, dtype=np.uint64) * np.uint64(0x9E3779B97F4A7C15))
 _FACTORS = (_SEEDS[:SAMPLES] | np.uint64(1)).astype(np.uint32)
 _SHIFTS = _SEEDS[SAMPLES:].astype(np.uint32)
 _SAMPLE_NO = np.arange(SAMPLES, dtype=np.uint64) << np.uint64(32)
-_BAND_NO = np.arange(BANDS, dtype=np.uint64)
 _AT_ONCE = 64
 
 
@@ -34,10 +33,23 @@ def samples(shingles: np.ndarray) -> np.ndarray:
     return least
 
 
-def band_keys(least: np.ndarray) -> np.ndarray:
+def bands_for(percent: int) -> tuple[int, int]:
+    """Number and size of the bands of which sets this similar share at least one.
+
+    They share none with a probability of at most ``MISSED``. Sets more than 80 %
+    alike have the bands of 80 %.
+    """
+    for rows in range(MOST_BAND_ROWS, 0, -1):
+        equal = (min(percent, 80) / 100) ** rows
+        if equal > 0 and (bands := math.ceil(math.log(MISSED) / math.log1p(-equal))) * rows <= SAMPLES:
+            return bands, rows
+    raise ValueError(f"{SAMPLES} samples are too few to find sets that are {percent} % alike")
+
+
+def band_keys(least: np.ndarray, bands: int, rows: int) -> np.ndarray:
     """One 64-bit key per band; equal keys mean equal samples in that band."""
-    keys = _BAND_NO
-    for row in least[:BANDS * BAND_ROWS].reshape(BANDS, BAND_ROWS).T:
+    keys = np.arange(bands, dtype=np.uint64)
+    for row in least[:bands * rows].reshape(bands, rows).T:
         keys = mixed(keys ^ (row.astype(np.uint64) * np.uint64(0x9E3779B97F4A7C15)))
     return keys.view(np.int64)
 

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from sentencepiece import SentencePieceProcessor
 from tokenizers import Tokenizer
 
-from pricetrail.llm import personal_data, pieces, quality
+from pricetrail.llm import personal_data, pieces, quality, sketches
 from pricetrail.llm.components import connected_components
 from pricetrail.llm.embedding_duplicates import embedding_duplicates
 from pricetrail.llm.fingerprints import PrefixHashes, compare_texts, fingerprint, likeness
@@ -117,6 +117,19 @@ def test_near_duplicates_match_all_pairs(spark):
     assert near_duplicates(table(spark, [])).count() == 0
 
 
+@pytest.mark.parametrize("percent", [50, 60, 80])
+def test_sets_at_the_threshold_share_a_band(percent):
+    rng = np.random.default_rng(percent)
+    for _ in range(200):
+        both, one, other = np.split(rng.integers(0, 1 << 63, 200, dtype=np.uint64), [2 * percent, 100 + percent])
+        keys = [sketches.band_keys(sketches.samples(np.concatenate([both, own])), *sketches.bands_for(percent))
+                for own in (one, other)]
+        assert (keys[0] == keys[1]).any()
+    assert sketches.bands_for(80) == (24, 4)
+    with pytest.raises(ValueError):
+        sketches.bands_for(1)
+
+
 def test_components_of_a_long_chain(spark):
     links = spark.createDataFrame([(i, i + 1) for i in range(100)] + [(7, 7), (500, 400)], "a long, b long")
     found = {r.node: r.component for r in connected_components(links).collect()}
