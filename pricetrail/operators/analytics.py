@@ -272,3 +272,22 @@ def segment_supply_trend(observations: DataFrame) -> DataFrame:
 
     return supply.select("*", change("listings").alias("listings_change_percent"),
                          change("avg_price").alias("price_change_percent"))
+
+
+def depreciation_rates(current: DataFrame) -> DataFrame:
+    """The share of its price that a make and model keeps per year of age.
+
+    Fits the logarithm of the price on the model year by least squares, every
+    listing weighing the same. ``regr_slope`` merges centred moments, so the
+    sums stay exact for large segments and combine before the shuffle. Unknown
+    prices and years (0) stay out, and so do segments of a single year.
+
+    Columns: make, model, retained_percent (above 100 where older cars are
+    dearer), listings, oldest_year, newest_year.
+    """
+    slope = F.regr_slope(F.log("price"), F.col("year").cast("double"))
+    return (current.where((F.col("price") > 0) & (F.col("year") > 0)).groupBy("make", "model")
+            .agg((F.exp(-slope) * 100).alias("retained_percent"),
+                 F.count(F.lit(1)).alias("listings"),
+                 F.min("year").alias("oldest_year"), F.max("year").alias("newest_year"))
+            .where(F.col("oldest_year") < F.col("newest_year")))

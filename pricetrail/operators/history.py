@@ -138,10 +138,11 @@ def daily_digest(classified: DataFrame) -> DataFrame:
                     "new_listings", "updated_prices"))
 
 
-def listing_alerts(classified: DataFrame) -> DataFrame:
+def listing_alerts(classified: DataFrame, extra: Sequence[str] = ()) -> DataFrame:
     """One alert per new listing and per price drop.
 
-    Columns: seq, url, car_id, alert, price, previous_price, drop_percent.
+    Columns: seq, url, car_id, alert, price, previous_price, drop_percent and
+    the ``extra`` columns of the alert's own observation.
     """
     drop = (F.col("status") == "updated") & (F.col("price") < F.col("previous_price"))
     return (classified.where((F.col("status") == "new") | drop)
@@ -152,4 +153,4 @@ def listing_alerts(classified: DataFrame) -> DataFrame:
                     F.when(F.col("status") == "new", F.lit(None).cast("double"))
                     .otherwise((F.col("previous_price") - F.col("price"))
                                / F.col("previous_price") * F.lit(100))
-                    .alias("drop_percent")))
+                    .alias("drop_percent"), *extra))

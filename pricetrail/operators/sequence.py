@@ -99,3 +99,27 @@ def with_previous(df: DataFrame, key: str, order: Sequence[str],
                              .otherwise(F.col(f"prev_{v}")))
     out = out.withColumn("_first", head & F.col("_carry").isNull())
     return out.drop("_carry", "_rn", "_pid")
+
+
+def running_sums(df: DataFrame, key: Sequence[str], order: Sequence[str],
+                 values: Sequence[str], n_partitions: int | None = None) -> DataFrame:
+    """Add ``sum_<v>``: the sum of each value from the key's first row in
+    ``order`` up to the row itself.
+
+    Hot keys are split as in :func:`with_previous`: rows are cut into ranges,
+    summed within each, and a key's totals of the ranges before are added.
+    Rows that are equal in ``key`` and ``order`` may be summed in any order.
+    """
+    n = _partitions(df, n_partitions)
+    here = Window.partitionBy(*key, "_pid").orderBy(*order).rowsBetween(
+        Window.unboundedPreceding, Window.currentRow)
+    ensure_checkpoint_dir(df.sparkSession)
+    local = (df.repartitionByRange(n, *key, *order).withColumn("_pid", F.spark_partition_id())
+             .select("*", *[F.sum(v).over(here).alias(f"sum_{v}") for v in values])
+             .checkpoint(eager=True))
+    before = Window.partitionBy(*key).orderBy("_pid").rowsBetween(Window.unboundedPreceding, -1)
+    carry = (local.groupBy(*key, "_pid").agg(*[F.sum(v).alias(f"_{v}") for v in values])
+             .select(*key, "_pid", *[F.sum(f"_{v}").over(before).alias(f"_{v}") for v in values]))
+    return (local.join(carry, [*key, "_pid"])
+            .withColumns({f"sum_{v}": F.col(f"sum_{v}") + F.coalesce(f"_{v}", F.lit(0)) for v in values})
+            .drop("_pid", *[f"_{v}" for v in values]))

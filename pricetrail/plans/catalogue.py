@@ -98,6 +98,11 @@ def approx_segment_median_prices(spark: SparkSession, root: str) -> DataFrame:
     return A.approx_segment_median_prices(current_listings(spark, root))
 
 
+def depreciation_rates(spark: SparkSession, root: str) -> DataFrame:
+    """How well each make and model holds its price with age."""
+    return A.depreciation_rates(current_listings(spark, root))
+
+
 def market_trend(spark: SparkSession, root: str, as_of: str = "2023-12-31") -> DataFrame:
     return A.market_trend(*_tables(spark, root), as_of=as_of)
 
@@ -208,6 +213,11 @@ SELECT c.id, c.url, c.make, c.model, c.year, c.price, g.group_avg_price, g.group
 FROM priced c JOIN groups g USING (make, model, year)
 WHERE c.price <= 0.9 * g.group_avg_price"""
 
+DEPRECIATION_RATES_SQL = "WITH " + _CURRENT + """
+SELECT make, model, 100 * exp(-covar_pop(ln(price), year) / var_pop(year)) AS retained_percent,
+       count(*)::BIGINT AS listings, min(year) AS oldest_year, max(year) AS newest_year
+FROM current WHERE price > 0 AND year > 0 GROUP BY make, model HAVING count(DISTINCT year) > 1"""
+
 MARKET_TREND_SQL = "WITH " + _CLOSE + """,
 bounds AS (SELECT date_trunc('week', min(date))::DATE AS w0,
                   date_trunc('week', DATE '2023-12-31')::DATE AS w1 FROM known_prices),

@@ -229,31 +229,31 @@ classified AS (SELECT *, CASE WHEN stored_id IS NULL AND rn = 1 THEN 'new'
                               ELSE 'unchanged' END AS status FROM prevd)"""
 
 
-_CLASSIFIED = "WITH " + _classified_sql("sightings")
+CLASSIFIED_SQL = "WITH " + _classified_sql("sightings")
 
-CLASSIFY_OBSERVATIONS_SQL = _CLASSIFIED + """
+CLASSIFY_OBSERVATIONS_SQL = CLASSIFIED_SQL + """
 SELECT seq, url, car_id, status, price, previous_price FROM classified"""
 
-NEW_LISTINGS_SQL = _CLASSIFIED + """
+NEW_LISTINGS_SQL = CLASSIFIED_SQL + """
 SELECT seq AS id, listing_id, website, title, make, model, year, mileage, location, url,
        seller_type, features, observed_on AS first_seen
 FROM classified WHERE status = 'new'"""
 
-PRICE_HISTORY_LOG_SQL = _CLASSIFIED + """
+PRICE_HISTORY_LOG_SQL = CLASSIFIED_SQL + """
 SELECT seq AS id, car_id, price, observed_on AS date FROM classified WHERE status <> 'unchanged'"""
 
-RUN_COUNTS_SQL = _CLASSIFIED + """
+RUN_COUNTS_SQL = CLASSIFIED_SQL + """
 SELECT website, count(*) FILTER (WHERE status = 'new')::BIGINT AS new_listings,
        count(*) FILTER (WHERE status = 'updated')::BIGINT AS updated_prices
 FROM classified GROUP BY ROLLUP (website)"""
 
-DAILY_DIGEST_SQL = _CLASSIFIED + """
+DAILY_DIGEST_SQL = CLASSIFIED_SQL + """
 SELECT observed_on AS run_date, 'Daily Car Price Report - ' || strftime(observed_on, '%Y-%m-%d') AS subject,
        count(*) FILTER (WHERE status = 'new')::BIGINT AS new_listings,
        count(*) FILTER (WHERE status = 'updated')::BIGINT AS updated_prices
 FROM classified GROUP BY observed_on"""
 
-LISTING_ALERTS_SQL = _CLASSIFIED + """
+LISTING_ALERTS_SQL = CLASSIFIED_SQL + """
 SELECT seq, url, car_id, CASE WHEN status = 'new' THEN 'new_listing' ELSE 'price_drop' END AS alert,
        price, previous_price,
        CASE WHEN status = 'new' THEN NULL
@@ -288,7 +288,7 @@ SELECT url, min(observed_on) AS first_seen_on, max(observed_on) AS last_seen_on,
        min(price) AS min_price, max(price) AS max_price
 FROM seqd GROUP BY url"""
 
-_TRACKED = "WITH " + _LATE + """,
+TRACKED_SQL = "WITH " + _LATE + """,
 accepted AS (SELECT * FROM flagged WHERE NOT is_late), """ + _classified_sql("accepted") + """,
 t_listings AS (SELECT id, listing_id, website, title, make, model, year, mileage, location, url,
                       seller_type, features, first_seen FROM known_listings
@@ -300,12 +300,12 @@ t_prices AS (SELECT id, car_id, price, date FROM known_prices
 t_latest AS (SELECT car_id, arg_max(price, (date, id)) AS price FROM t_prices GROUP BY car_id),
 t_current AS (SELECT l.*, t.price FROM t_listings l JOIN t_latest t ON l.id = t.car_id)"""
 
-TRACKED_AVERAGE_PRICES_SQL = _TRACKED + """
+TRACKED_AVERAGE_PRICES_SQL = TRACKED_SQL + """
 SELECT make, model, year, avg(price) AS avg_price, min(price) AS min_price,
        max(price) AS max_price, count(*)::BIGINT AS count
 FROM t_current GROUP BY make, model, year
 ORDER BY make NULLS FIRST, model NULLS FIRST, year NULLS FIRST"""
 
-TRACKED_TOP_MAKES_SQL = _TRACKED + """
+TRACKED_TOP_MAKES_SQL = TRACKED_SQL + """
 SELECT make, count(*)::BIGINT AS count FROM t_listings
 GROUP BY make ORDER BY count DESC, make NULLS FIRST LIMIT 10"""

@@ -24,6 +24,7 @@ CASES = [
     ("price_changes_all", catalogue.PRICE_CHANGES_ALL_SQL, True),
     ("find_deals", catalogue.FIND_DEALS_SQL, False),
     ("market_trend", catalogue.MARKET_TREND_SQL, False),
+    ("depreciation_rates", catalogue.DEPRECIATION_RATES_SQL, False),
 ]
 
 
