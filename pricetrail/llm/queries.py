@@ -7,6 +7,8 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from pricetrail.llm.best_fit import pack_best_fit
+from pricetrail.llm.centroid_clusters import cluster_vectors
 from pricetrail.llm.embedding_duplicates import embedding_duplicates
 from pricetrail.llm.near_duplicates import near_duplicates
 from pricetrail.llm.packing import pack_documents
@@ -41,6 +43,12 @@ def packed_pieces(spark: SparkSession, folder: str) -> DataFrame:
         "sequence_id", "offset")
 
 
+def best_fit_pieces(spark: SparkSession, folder: str) -> DataFrame:
+    """Pack all documents into few sequences of 2048 ids, one row per piece."""
+    return pack_best_fit(documents(spark, folder), tokenizer_file("word_bpe_49k.json"), "words", end_id=0).select(
+        "doc_id", "piece", "start", "length", F.crc32("ids").alias("ids_crc32"), "sequence_id", "offset")
+
+
 def near_duplicate_groups(spark: SparkSession, folder: str) -> DataFrame:
     """Group all documents that share 80 % of their runs of four words."""
     return near_duplicates(documents(spark, folder), size=4, percent=80)
@@ -74,6 +82,11 @@ def embedding_groups(spark: SparkSession, folder: str) -> DataFrame:
     return embedding_duplicates(spark.read.parquet(f"{folder}/embeddings.parquet"), threshold=0.93)
 
 
+def embedding_clusters(spark: SparkSession, folder: str) -> DataFrame:
+    """Cluster all embeddings of 64 components around 40 centroids."""
+    return cluster_vectors(spark.read.parquet(f"{folder}/embeddings.parquet"))
+
+
 def language_model_scores(spark: SparkSession, folder: str) -> DataFrame:
     """Score all documents; a seventh of the ids, by hash, stays out of training."""
     docs = documents(spark, folder)

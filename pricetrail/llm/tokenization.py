@@ -21,13 +21,15 @@ from __future__ import annotations
 import os
 import re
 from collections.abc import Iterable, Iterator
+from operator import attrgetter
 from struct import pack
 
 GROUP_CHARS = 1 << 19
-CACHED_STRETCHES = 300_000
+CACHED_STRETCHES = 800_000
 LONGEST_CACHED = 200
 ENCODED_AT_ONCE = 5_000
 
+_token_id = attrgetter("id")
 _UNEVEN_SPACE = re.compile(r"\s |  | \s")
 _BEFORE_SPACE = re.compile(r"(?<=\S)(?= \S)")
 
@@ -63,6 +65,7 @@ class TextEncoder:
         self._split = {"words": self._at_white_space, "spaces": self._before_spaces}[cut]
         self._ids: dict = {}
         self._words: dict[str, bytes] = {}
+        self._met_again: set = set()
         self._model = self._tokenizer.model
         self._stops = {c: pack("<I", self._tokenizer.encode(c, add_special_tokens=False).ids[0])
                        for c in ".,"}
@@ -78,62 +81,72 @@ class TextEncoder:
         first, *rest = text.split(" ")
         return [first, *map(" ".__add__, rest)]
 
-    def _plain_word(self, text: str) -> bytes | None:
+    def _plain_ids(self, word: str) -> bytes | None:
         """Ids of one Latin word with at most a leading space, else None."""
-        led = text[:1] == " "
-        word = text[1:] if led else text
-        if not word.isalpha():
+        led = word[:1] == " "
+        letters = word[1:] if led else word
+        if not letters.isalpha():
             return None
-        if word.isascii():
-            read = self._space + word if led else word
-        elif max(word) <= "\xff":
-            read = text.translate(self._as_bytes)
-        else:
-            return None
-        return b"".join([self._packed[t.id] for t in self._model.tokenize(read)])
+        if not letters.isascii():
+            if max(letters) > "\xff":
+                return None
+            letters = letters.translate(self._as_bytes)
+        read = self._space + letters if led else letters
+        return b"".join(map(self._packed.__getitem__, map(_token_id, self._model.tokenize(read))))
 
     def _encode(self, stretches: list) -> Iterator[tuple[object, bytes]]:
         """Ids of stretches that are not cached yet."""
-        other = []
-        for stretch in stretches:
-            text = stretch.decode("utf-8") if isinstance(stretch, bytes) else stretch
-            ids = None
-            if len(text) <= LONGEST_CACHED:
-                stop = text[-1:] if text[-1:] in self._stops else ""
+        texts, words, stops, other = stretches, self._words, self._stops, []
+        if self._lower:
+            # No stretch holds a line feed, so all are decoded and lowered in one go.
+            texts = b"\n".join(stretches).decode("utf-8").lower().split("\n")
+        for stretch, text in zip(stretches, texts):
+            ids = words.get(text)
+            if ids is None and len(text) <= LONGEST_CACHED:
+                stop = stops.get(text[-1:])
                 word = text[:-1] if stop else text
-                if self._lower:
-                    word = word.lower()
-                ids = self._words.get(word) or self._plain_word(word)
-                if ids is not None:
-                    self._words[word] = ids
-                    if stop:
-                        ids += self._stops[stop]
+                ids = words.get(word) if stop else None
+                if ids is None:
+                    ids = self._plain_ids(word)
+                    if ids is not None:
+                        words[word] = ids
+                if stop and ids is not None:
+                    ids += stop
             if ids is None:
-                other.append((stretch, text))
+                other.append(stretch)
             else:
                 yield stretch, ids
         for at in range(0, len(other), ENCODED_AT_ONCE):
             part = other[at:at + ENCODED_AT_ONCE]
-            found = self._tokenizer.encode_batch_fast([t for _, t in part],
-                                                      add_special_tokens=False)
-            for (stretch, _), e in zip(part, found):
+            texts = [s.decode("utf-8") for s in part] if self._lower else part
+            found = self._tokenizer.encode_batch_fast(texts, add_special_tokens=False)
+            for stretch, e in zip(part, found):
                 yield stretch, pack("<%dI" % len(e.ids), *e.ids)
 
+    def _make_room(self, used: set) -> None:
+        """Forget stretches met in one group only; they are the rare ones."""
+        kept = self._met_again if len(self._met_again) <= CACHED_STRETCHES // 2 else used
+        self._ids = {s: self._ids[s] for s in kept if s in self._ids}
+        self._words.clear()
+        self._met_again = set()
+
     def encode(self, texts: Iterable[str | None]) -> Iterator[bytes]:
         """The ids of each text, in order."""
         for group in in_groups(t or "" for t in texts):
             split = [self._split(t) for t in group]
+            used = set().union(*split)
             if len(self._ids) > CACHED_STRETCHES:
-                self._ids.clear()
-                self._words.clear()
-            long, unseen = {}, [s for s in set().union(*split) if s not in self._ids]
-            for stretch, ids in self._encode(unseen):
+                self._make_room(used)
+            unseen = used.difference(self._ids)
+            self._met_again |= used - unseen
+            long = {}
+            for stretch, ids in self._encode(list(unseen)):
                 (self._ids if len(stretch) <= LONGEST_CACHED else long)[stretch] = ids
             if long:
-                yield from (b"".join(long[s] if s in long else self._ids[s] for s in words)
+                yield from (b"".join([long[s] if s in long else self._ids[s] for s in words])
                             for words in split)
             else:
-                yield from (b"".join(map(self._ids.__getitem__, words)) for words in split)
+                yield from (b"".join([*map(self._ids.__getitem__, words)]) for words in split)
 
 
 _ENCODERS: dict[tuple[str, str], TextEncoder] = {}
