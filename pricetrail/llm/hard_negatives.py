@@ -274,5 +274,8 @@ def hard_negatives(table: DataFrame, is_anchor: Column, positives: int = 5, nega
         if held:
             yield from searched()
 
-    anchors = vectors.where(is_anchor).repartitionByRange(*ORDER).select("vec_id", "label", "point", "size")
-    return anchors.mapInArrow(mine, NEGATIVES)
+    anchors = vectors.where(is_anchor)
+    # A search costs far more than its few bytes tell, so tasks are counted by anchors.
+    tasks = max(table.sparkSession.sparkContext.defaultParallelism, -(-anchors.count() // ANCHORS))
+    return (anchors.repartitionByRange(tasks, *ORDER).select("vec_id", "label", "point", "size")
+            .mapInArrow(mine, NEGATIVES))
