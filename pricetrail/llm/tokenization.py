@@ -6,11 +6,12 @@ afterwards. The result equals encoding the whole text at once.
 
 * ``words``: for tokenizers that drop white space; cut at ASCII white space.
 * ``spaces``: for byte-level tokenizers that keep a leading space with its
-  word; cut before a single space that stands between two visible characters.
+  word; cut before a single space that stands between two visible characters,
+  and around single line feeds where a text has no other white space.
 
-A stretch that is one plain Latin word, perhaps with a full stop or comma, goes
-straight to the tokenizer's merge model; normalising and splitting it first
-would not change it and takes most of the time.
+Of a stretch that is one plain Latin word, perhaps with punctuation behind it,
+the word goes straight to the tokenizer's merge model; normalising and splitting
+it first would not change it and takes most of the time.
 
 Ids travel as little-endian unsigned 32-bit integers in one ``bytes`` value.
 A null text counts as empty and has no ids.
@@ -22,15 +23,15 @@ import os
 import re
 from collections.abc import Iterable, Iterator
 from operator import attrgetter
+from string import punctuation
 from struct import pack
 
 GROUP_CHARS = 1 << 19
-CACHED_STRETCHES = 800_000
+CACHED_STRETCHES = 500_000
 LONGEST_CACHED = 200
 ENCODED_AT_ONCE = 5_000
 
 _token_id = attrgetter("id")
-_UNEVEN_SPACE = re.compile(r"\s |  | \s")
 _BEFORE_SPACE = re.compile(r"(?<=\S)(?= \S)")
 
 
@@ -67,8 +68,7 @@ class TextEncoder:
         self._words: dict[str, bytes] = {}
         self._met_again: set = set()
         self._model = self._tokenizer.model
-        self._stops = {c: pack("<I", self._tokenizer.encode(c, add_special_tokens=False).ids[0])
-                       for c in ".,"}
+        self._tails: dict[str, bytes] = {}
 
     @staticmethod
     def _at_white_space(text: str) -> list:
@@ -76,10 +76,15 @@ class TextEncoder:
 
     @staticmethod
     def _before_spaces(text: str) -> list:
-        if _UNEVEN_SPACE.search(text) or text[:1].isspace() or text[-1:].isspace():
+        words, breaks = text.split(), text.count("\n")
+        single = text.count(" ") + breaks
+        if len(words) != single + 1 or sum(map(len, words)) + single != len(text):
             return _BEFORE_SPACE.split(text)
-        first, *rest = text.split(" ")
-        return [first, *map(" ".__add__, rest)]
+        stretches = []
+        for line in text.split("\n"):
+            first, *rest = line.split(" ")
+            stretches += [first, *map(" ".__add__, rest), "\n"]
+        return stretches[:-1]
 
     def _plain_ids(self, word: str) -> bytes | None:
         """Ids of one Latin word with at most a leading space, else None."""
@@ -94,24 +99,30 @@ class TextEncoder:
         read = self._space + letters if led else letters
         return b"".join(map(self._packed.__getitem__, map(_token_id, self._model.tokenize(read))))
 
+    def _tail_ids(self, tail: str) -> bytes:
+        """Ids of punctuation, which tokenizers split from the word before it."""
+        if tail not in self._tails:
+            ids = self._tokenizer.encode(tail, add_special_tokens=False).ids
+            self._tails[tail] = pack("<%dI" % len(ids), *ids)
+        return self._tails[tail]
+
     def _encode(self, stretches: list) -> Iterator[tuple[object, bytes]]:
         """Ids of stretches that are not cached yet."""
-        texts, words, stops, other = stretches, self._words, self._stops, []
+        texts, words, other = stretches, self._words, []
         if self._lower:
             # No stretch holds a line feed, so all are decoded and lowered in one go.
             texts = b"\n".join(stretches).decode("utf-8").lower().split("\n")
         for stretch, text in zip(stretches, texts):
             ids = words.get(text)
             if ids is None and len(text) <= LONGEST_CACHED:
-                stop = stops.get(text[-1:])
-                word = text[:-1] if stop else text
-                ids = words.get(word) if stop else None
+                word = text.rstrip(punctuation)
+                ids = words.get(word)
                 if ids is None:
                     ids = self._plain_ids(word)
                     if ids is not None:
                         words[word] = ids
-                if stop and ids is not None:
-                    ids += stop
+                if ids is not None and len(word) < len(text):
+                    ids += self._tail_ids(text[len(word):])
             if ids is None:
                 other.append(stretch)
             else:
@@ -127,8 +138,10 @@ class TextEncoder:
         """Forget stretches met in one group only; they are the rare ones."""
         kept = self._met_again if len(self._met_again) <= CACHED_STRETCHES // 2 else used
         self._ids = {s: self._ids[s] for s in kept if s in self._ids}
-        self._words.clear()
         self._met_again = set()
+        self._tails.clear()
+        if len(self._words) > CACHED_STRETCHES:
+            self._words.clear()
 
     def encode(self, texts: Iterable[str | None]) -> Iterator[bytes]:
         """The ids of each text, in order."""

@@ -7,6 +7,7 @@ import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
+from pricetrail.llm import tokenization
 from pricetrail.llm.best_fit import SequencePlan, pack_best_fit
 from tests.llm.test_corpus import ODD, as_ids, expected_ids, table, tokenizer
 
@@ -74,3 +75,24 @@ def test_packed_documents_hold_every_id_once(spark, capacity):
         ends[r.sequence_id] += r.length
     assert max(ends.values()) <= capacity
     assert pack_best_fit(table(spark, ODD).limit(0), tokenizer("word_bpe_49k.json"), "words", 0).count() == 0
+
+
+LINES = ["one\ntwo\nthree", "a\n\nb", "a\n\n\nb c", "a \nb", "a\n b", "\na", "a\n", "a\t\nb", "a\r\nb", "a\n\t\tb", "a b c",
+         "it's\n'tis don't!!", "word.*** (so) ...", "tail... \"quoted,\" x--y", "\x1c a\x1fb c", " a b\n", "ÉÑ ß!?\nÖl."]
+
+
+@pytest.mark.parametrize("name,cut", [("word_bpe_49k.json", "words"), ("byte_bpe_50k.json", "spaces")])
+def test_encoder_equals_the_tokenizer_when_its_cache_is_full(monkeypatch, name, cut):
+    monkeypatch.setattr(tokenization, "CACHED_STRETCHES", 5)
+    texts = (LINES + ODD) * 2
+    encoder = tokenization.TextEncoder(tokenizer(name), cut)
+    assert [as_ids(next(encoder.encode([t]))) for t in texts] == [ids[:-1] for ids in expected_ids(name, texts, 0)]
+
+
+@settings(max_examples=300, deadline=None)
+@given(st.text(st.sampled_from("aB é\n\t .,'s1*"), max_size=12))
+def test_encoder_equals_the_tokenizer_on_any_white_space(text):
+    for name, cut in (("word_bpe_49k.json", "words"), ("byte_bpe_50k.json", "spaces")):
+        encoder = tokenization.text_encoder(tokenizer(name), cut)
+        want = encoder._tokenizer.encode(text, add_special_tokens=False).ids
+        assert as_ids(next(encoder.encode([text]))) == want, text
