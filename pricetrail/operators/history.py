@@ -20,22 +20,25 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from pricetrail.operators.membership import maybe_in
 from pricetrail.operators.prices import latest_prices
 from pricetrail.operators.sequence import with_previous
 from pricetrail.schemas import LISTING_COLUMNS, OBSERVATION_COLUMNS
 
 ORDER = ["observed_on", "seq"]
+KEYS = [*ORDER, "url", "price"]
 
 
-def stored_state(listings: DataFrame | None,
-                 history: DataFrame | None) -> DataFrame | None:
-    """Per stored URL: its id and latest logged price."""
+def stored_state(listings: DataFrame | None, history: DataFrame | None,
+                 observations: DataFrame) -> DataFrame | None:
+    """Per stored URL that the observations may hold: its id and latest logged price."""
     if listings is None:
         return None
-    ids = listings.select("url", F.col("id").alias("stored_id"))
+    ids = maybe_in(listings.select("url", F.col("id").alias("stored_id")), observations, "url")
     if history is None:
         return ids.withColumn("stored_price", F.lit(None).cast("double"))
-    latest = latest_prices(history).select(
+    met = maybe_in(history, ids.select(F.col("stored_id").alias("car_id")), "car_id")
+    latest = latest_prices(met).select(
         F.col("car_id").alias("stored_id"), F.col("price").alias("stored_price"))
     return ids.join(latest, "stored_id", "left")
 
@@ -43,20 +46,24 @@ def stored_state(listings: DataFrame | None,
 def classify(observations: DataFrame, listings: DataFrame | None = None,
              history: DataFrame | None = None,
              tiebreak: Sequence[str] = (), carry: Sequence[str] = (),
-             n_partitions: int | None = None) -> DataFrame:
+             n_partitions: int | None = None,
+             columns: Sequence[str] = OBSERVATION_COLUMNS) -> DataFrame:
     """Classify every observation against the stored catalogue and log.
 
+    ``history`` needs to hold only the latest row of every listing's log.
+
     A URL's observations are ordered by ``observed_on``, ``seq`` and then
     the ``tiebreak`` columns; rows equal in ``seq`` and ``tiebreak`` are
     re-deliveries and count once. Returns the observation columns (and the
     tie-break columns) plus ``car_id`` (stored id, else the seq of the URL's
     first observation), ``status`` and ``previous_price`` (NULL for new
-    listings). ``carry`` columns are passed through unchanged.
+    listings). ``carry`` columns are passed through unchanged; with
+    ``columns``, only those of the observation columns are shuffled and returned.
     """
     tiebreak = list(tiebreak)
     carry = [c for c in carry if c not in tiebreak]
-    state = stored_state(listings, history)
-    obs = observations.select(*OBSERVATION_COLUMNS, *tiebreak, *carry)
+    state = stored_state(listings, history, observations)
+    obs = observations.select(*columns, *tiebreak, *carry)
     seqd = with_previous(obs, "url", ORDER + tiebreak, ["price"],
                          ["seq", *tiebreak], "seq", key_info=state,
                          n_partitions=n_partitions)
@@ -74,7 +81,7 @@ def classify(observations: DataFrame, listings: DataFrame | None = None,
            .withColumn("status", F.when(is_new, F.lit("new"))
                        .when(F.col("price") != F.col("previous_price"), F.lit("updated"))
                        .otherwise(F.lit("unchanged"))))
-    return out.select(*OBSERVATION_COLUMNS, *tiebreak, *carry, "car_id",
+    return out.select(*columns, *tiebreak, *carry, "car_id",
                       "status", "previous_price")
 
 
@@ -117,7 +124,7 @@ def new_listings(observations: DataFrame,
 def price_history_log(observations: DataFrame, listings: DataFrame | None = None,
                       history: DataFrame | None = None) -> DataFrame:
     """The change-only price rows these observations add to the store."""
-    return price_log_rows(classify(observations, listings, history))
+    return price_log_rows(classify(observations, listings, history, columns=KEYS))
 
 
 def run_counts(classified: DataFrame) -> DataFrame:

@@ -41,6 +41,13 @@ def latest_prices(history: DataFrame) -> DataFrame:
                  F.max("date").alias("date")))
 
 
+def latest_rows(history: DataFrame, *by: str) -> DataFrame:
+    """The row of the log that holds each listing's latest price, within ``by``."""
+    key = date_id_key(F.col("date"), F.col("id"))
+    return history.groupBy(*by, "car_id").agg(
+        F.max_by("id", key).alias("id"), F.max_by("price", key).alias("price"), F.max("date").alias("date"))
+
+
 def daily_close_prices(history: DataFrame) -> DataFrame:
     """Closing price per listing and day (the day's greatest id) and the
     number of changes logged that day.

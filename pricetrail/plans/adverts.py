@@ -31,7 +31,8 @@ def saved_search_digest(spark: SparkSession, root: str) -> DataFrame:
     Every stored listing with a known year and price stands for one search.
     """
     listings, history = read_known_listings(spark, root), read_known_prices(spark, root)
-    classified = H.classify(read_sightings(spark, root), listings, history)
+    classified = H.classify(read_sightings(spark, root), listings, history,
+                            columns=[*H.KEYS, "make", "model", "year"])
     return digest_searches(current_listings(listings, history),
                            H.listing_alerts(classified, extra=["make", "model", "year"]))
 

@@ -92,7 +92,7 @@ def ingest_observations(sightings: DataFrame, store: ListingStore,
     flagged = flagged.checkpoint(eager=True)
     accepted = flagged.where(~F.col("is_late"))
     classified = classify(accepted, store.listings(first_batch),
-                          store.prices(first_batch), carry=["batch_id"])
+                          store.latest(first_batch), carry=["batch_id"])
     ensure_checkpoint_dir(classified.sparkSession)
     classified = classified.checkpoint(eager=True)
 

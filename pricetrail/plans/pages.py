@@ -115,7 +115,7 @@ def ingest_pages(spark: SparkSession, pages: DataFrame, profiles: DataFrame,
             F.lit("late")).otherwise(F.col("reason")))
     normalized = _materialized(normalized)
     classified = _materialized(H.classify(
-        C.accepted(normalized), store.listings(batch_id), store.prices(batch_id)))
+        C.accepted(normalized), store.listings(batch_id), store.latest(batch_id)))
     bid = F.lit(batch_id).cast("bigint").alias("batch_id")
     rejects = C.rejected(normalized)
     site_counts = (profiles.select("website")

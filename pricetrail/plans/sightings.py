@@ -23,9 +23,9 @@ from pricetrail.sources import (read_known_listings, read_known_prices,
                                 read_sightings)
 
 
-def _classified(spark: SparkSession, root: str) -> DataFrame:
+def _classified(spark: SparkSession, root: str, *extra: str) -> DataFrame:
     return H.classify(read_sightings(spark, root), read_known_listings(spark, root),
-                      read_known_prices(spark, root))
+                      read_known_prices(spark, root), columns=[*H.KEYS, *extra])
 
 
 def classify_observations(spark: SparkSession, root: str) -> DataFrame:
@@ -41,7 +41,7 @@ def price_history_log(spark: SparkSession, root: str) -> DataFrame:
 
 
 def run_counts(spark: SparkSession, root: str) -> DataFrame:
-    return H.run_counts(_classified(spark, root))
+    return H.run_counts(_classified(spark, root, "website"))
 
 
 def daily_digest(spark: SparkSession, root: str) -> DataFrame:
@@ -75,7 +75,7 @@ def append_store_batch(spark: SparkSession, root: str, batch_id: int = 1) -> Dat
     """
     store = _known_store(spark, root, "append")
     classified = H.classify(read_sightings(spark, root), store.listings(batch_id),
-                            store.prices(batch_id))
+                            store.latest(batch_id))
     append_batch(store, classified, batch_id)
     return store_counts(store)
 

@@ -3,7 +3,8 @@
 Layout under ``root``::
 
     listings/attempt=A/batch_id=N/       price_history/attempt=A/batch_id=N/
-    rejects/attempt=A/batch_id=N/        runs/attempt=A/
+    latest/attempt=A/batch_id=N/         rejects/attempt=A/batch_id=N/
+    runs/attempt=A/                      base_latest/A/
 
 A store may start from a base snapshot (for instance the catalogue and log
 left by earlier runs), passed as DataFrames. Each commit writes its batches
@@ -24,6 +25,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from pricetrail import schemas
+from pricetrail.operators.prices import latest_rows
 
 
 def path_exists(spark: SparkSession, path: str) -> bool:
@@ -34,6 +36,13 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     return bool(fs.exists(hpath))
 
 
+def _finished(spark: SparkSession, folder: str) -> str | None:
+    """A completely written table among those directly under ``folder``."""
+    path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(f"{folder}/*/_SUCCESS")
+    marks = path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).globStatus(path)
+    return str(marks[0].getPath().getParent().toString()) if marks else None
+
+
 def _with_batch(schema: T.StructType) -> T.StructType:
     return T.StructType(list(schema.fields) + [T.StructField("attempt", T.StringType(), True),
                                              T.StructField("batch_id", T.LongType(), True)])
@@ -100,6 +109,21 @@ class ListingStore:
     def prices(self, before_batch: int | None = None) -> DataFrame:
         return self.table("price_history", before_batch)
 
+    def latest(self, before_batch: int | None = None) -> DataFrame:
+        """Price rows among which every listing has its latest one.
+
+        At most one row per listing and run that touched it, so the next run
+        need not read the whole log. The base log is reduced once per store.
+        """
+        rows = self.table("latest", before_batch, include_base=False)
+        if self.base["price_history"] is None:
+            return rows
+        found = _finished(self.spark, self._path("base_latest"))
+        if found is None:
+            found = f"{self._path('base_latest')}/{uuid.uuid4().hex}"
+            latest_rows(self.base["price_history"]).select(*schemas.PRICE_COLUMNS).write.parquet(found)
+        return self.spark.read.schema(schemas.PRICE_HISTORY).parquet(found).unionByName(rows)
+
     def rejects(self, before_batch: int | None = None) -> DataFrame:
         return self.table("rejects", before_batch)
 
@@ -122,7 +146,8 @@ class ListingStore:
                alerts: DataFrame | None = None) -> None:
         """Write one or more batches: data tables first, run rows last."""
         attempt = f"a{uuid.uuid4().hex}"
-        for name, rows in (("listings", listings), ("price_history", prices),
+        latest = None if prices is None else latest_rows(prices, "batch_id")
+        for name, rows in (("listings", listings), ("price_history", prices), ("latest", latest),
                            ("rejects", rejects), ("landed", landed),
                            ("alerts", alerts)):
             if rows is not None:

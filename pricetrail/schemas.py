@@ -58,5 +58,6 @@ ALERTS = _schema(("seq", L), ("url", S), ("car_id", L), ("alert", S),
 
 # Tables held by a store, with their schemas. ``landed`` keeps the raw rows
 # of each landing-day run, so a run can be redone when more of its rows land.
-STORE_TABLES = {"listings": LISTINGS, "price_history": PRICE_HISTORY,
+# ``latest`` keeps the last price row that a run logged for each listing.
+STORE_TABLES = {"listings": LISTINGS, "price_history": PRICE_HISTORY, "latest": PRICE_HISTORY,
                 "rejects": REJECTS, "landed": SIGHTINGS, "alerts": ALERTS}
