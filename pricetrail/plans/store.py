@@ -2,9 +2,8 @@
 
 Layout under ``root``::
 
-    listings/attempt=A/batch_id=N/       price_history/attempt=A/batch_id=N/
-    latest/attempt=A/batch_id=N/         rejects/attempt=A/batch_id=N/
-    runs/attempt=A/                      base_latest/A/
+    listings/attempt=A/     price_history/attempt=A/     latest/attempt=A/
+    rejects/attempt=A/      runs/attempt=A/              base_latest/A/
 
 A store may start from a base snapshot (for instance the catalogue and log
 left by earlier runs), passed as DataFrames. Each commit writes its batches
@@ -13,6 +12,10 @@ Readers see, for every batch, only the rows of the attempt that its newest
 run row names. A batch done again therefore replaces all its rows, also in
 tables where it has none any more, and a half-written attempt is never
 seen. A table that was never written reads as empty.
+
+Many small runs leave many small files. ``compact`` writes their rows again as
+one attempt and then names it in their run rows, so a reader sees either the old
+files or the new ones.
 """
 
 from __future__ import annotations
@@ -26,6 +29,7 @@ from pyspark.sql import types as T
 
 from pricetrail import schemas
 from pricetrail.operators.prices import latest_rows
+from pricetrail.session import ensure_checkpoint_dir
 
 
 def path_exists(spark: SparkSession, path: str) -> bool:
@@ -36,6 +40,12 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     return bool(fs.exists(hpath))
 
 
+def remove(spark: SparkSession, path: str) -> None:
+    """Delete a folder, if it exists."""
+    hpath = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).delete(hpath, True)
+
+
 def _finished(spark: SparkSession, folder: str) -> str | None:
     """A completely written table among those directly under ``folder``."""
     path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(f"{folder}/*/_SUCCESS")
@@ -44,8 +54,8 @@ def _finished(spark: SparkSession, folder: str) -> str | None:
 
 
 def _with_batch(schema: T.StructType) -> T.StructType:
-    return T.StructType(list(schema.fields) + [T.StructField("attempt", T.StringType(), True),
-                                             T.StructField("batch_id", T.LongType(), True)])
+    return T.StructType(list(schema.fields) + [T.StructField("batch_id", T.LongType(), True),
+                                             T.StructField("attempt", T.StringType(), True)])
 
 
 class ListingStore:
@@ -57,16 +67,22 @@ class ListingStore:
         self.spark = spark
         self.root = root.rstrip("/")
         self.base = {"listings": base_listings, "price_history": base_prices}
+        self._written: set[str] = set()
 
     def _path(self, name: str) -> str:
         return f"{self.root}/{name}"
 
-    def _raw(self, name: str, schema: T.StructType) -> DataFrame:
+    def _attempt_path(self, name: str, attempt: str) -> str:
+        return f"{self._path(name)}/attempt={attempt}"
+
+    def _raw(self, name: str, schema: T.StructType, attempts: list[str]) -> DataFrame:
+        """All rows that the given attempts wrote to a table."""
         full = _with_batch(schema)
-        path = self._path(name)
-        if not path_exists(self.spark, path):
+        paths = [path for path in (self._attempt_path(name, a) for a in attempts)
+                 if path_exists(self.spark, path)]
+        if not paths:
             return self.spark.createDataFrame([], full)
-        return self.spark.read.schema(full).parquet(path)
+        return self.spark.read.schema(full).option("basePath", self._path(name)).parquet(*paths)
 
     def runs(self) -> DataFrame:
         """Run records of committed batches."""
@@ -90,18 +106,23 @@ class ListingStore:
         (only batches below ``before_batch`` / from ``from_batch`` when
         given)."""
         schema = schemas.STORE_TABLES[name]
+        rows = self._committed(name, before_batch, from_batch).select(*schema.fieldNames())
+        base = self.base.get(name)
+        if include_base and base is not None:
+            rows = base.select(*schema.fieldNames()).unionByName(rows)
+        return rows
+
+    def _committed(self, name: str, before_batch: int | None = None,
+                   from_batch: int | None = None) -> DataFrame:
+        """A table's rows of committed batches, with their ``batch_id``."""
         committed = self._runs().select("batch_id", "attempt")
         if before_batch is not None:
             committed = committed.where(F.col("batch_id") < before_batch)
         if from_batch is not None:
             committed = committed.where(F.col("batch_id") >= from_batch)
-        rows = (self._raw(name, schema)
-                .join(committed, ["batch_id", "attempt"], "left_semi")
-                .select(*schema.fieldNames()))
-        base = self.base.get(name)
-        if include_base and base is not None:
-            rows = base.select(*schema.fieldNames()).unionByName(rows)
-        return rows
+        attempts = [r.attempt for r in committed.select("attempt").distinct().collect()]
+        return (self._raw(name, schemas.STORE_TABLES[name], attempts)
+                .join(committed, ["batch_id", "attempt"], "left_semi"))
 
     def listings(self, before_batch: int | None = None) -> DataFrame:
         return self.table("listings", before_batch)
@@ -134,25 +155,62 @@ class ListingStore:
             runs = runs.where(F.col("batch_id") < before_batch)
         return runs.agg(F.max("max_seq").alias("max_seq")).first()["max_seq"]
 
+    def _new_attempt(self) -> str:
+        self._written.add(attempt := f"a{uuid.uuid4().hex}")
+        return attempt
+
     def _write(self, name: str, rows: DataFrame, attempt: str) -> None:
         """Write rows carrying a ``batch_id`` column under an attempt."""
-        cols = [c for c in schemas.STORE_TABLES[name].fieldNames() if c != "batch_id"]
-        (rows.select(*cols, F.col("batch_id").cast("bigint")).hint("rebalance", "batch_id")
-         .write.partitionBy("batch_id").parquet(f"{self._path(name)}/attempt={attempt}"))
+        (rows.select(*schemas.STORE_TABLES[name].fieldNames(), F.col("batch_id").cast("bigint"))
+         .write.parquet(self._attempt_path(name, attempt)))
 
     def commit(self, listings: DataFrame | None, prices: DataFrame | None,
                rejects: DataFrame | None, runs: DataFrame,
                landed: DataFrame | None = None,
                alerts: DataFrame | None = None) -> None:
         """Write one or more batches: data tables first, run rows last."""
-        attempt = f"a{uuid.uuid4().hex}"
+        attempt = self._new_attempt()
         latest = None if prices is None else latest_rows(prices, "batch_id")
         for name, rows in (("listings", listings), ("price_history", prices), ("latest", latest),
                            ("rejects", rejects), ("landed", landed),
                            ("alerts", alerts)):
             if rows is not None:
-                self._write(name, rows, attempt)
+                self._write(name, rows.hint("rebalance"), attempt)
         runs_cols = schemas.RUNS.fieldNames()
         (runs.select(*[F.col(c).cast(schemas.RUNS[c].dataType) for c in runs_cols],
                      F.lit(time.time_ns()).alias("committed_at"))
-         .write.parquet(f"{self._path('runs')}/attempt={attempt}"))
+         .write.parquet(self._attempt_path("runs", attempt)))
+
+    def compact(self, rows_per_file: int = 1_000_000) -> None:
+        """Merge the files of all runs; the content stays as it is.
+
+        Readers that started before keep their files: those that this call
+        replaces stay until the next one. Files replaced earlier are removed, if
+        this object wrote them; run rows stay as a record. A run that is redone meanwhile wins, because the
+        merged rows count as written just after the rows they replace. Broken
+        off before its run rows are written, a call changes nothing.
+        """
+        ensure_checkpoint_dir(self.spark)
+        live = self._runs().checkpoint()
+        attempts = [r.attempt for r in live.select("attempt").distinct().collect()]
+        replaced = self._written - set(attempts)
+        attempt = self._new_attempt()
+        for name in schemas.STORE_TABLES:
+            rows = self._raw(name, schemas.STORE_TABLES[name], attempts).join(
+                live, ["batch_id", "attempt"], "left_semi")
+            n = rows.count()
+            if n:
+                self._write(name, rows.repartition(-(-n // rows_per_file)), attempt)
+        (live.drop("attempt").withColumn("committed_at", F.col("committed_at") + 1)
+         .coalesce(1).write.parquet(self._attempt_path("runs", attempt)))
+        for old in replaced:
+            for name in schemas.STORE_TABLES:
+                remove(self.spark, self._attempt_path(name, old))
+            self._written.remove(old)
+
+    def files(self, name: str) -> list[str]:
+        """The data files that a full read of a table opens."""
+        attempts = [r.attempt for r in self._runs().select("attempt").distinct().collect()]
+        base = self.base.get(name)
+        stored = self._raw(name, schemas.STORE_TABLES[name], attempts).inputFiles()
+        return [*stored, *(base.inputFiles() if base is not None else [])]

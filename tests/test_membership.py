@@ -45,3 +45,32 @@ def test_next_run_compares_with_the_last_price_of_any_run(spark):
     assert sorted((r.id, r.car_id, r.price) for r in store.prices().collect()) == [
         (1, 1, 10.0), (2, 2, 5.0), (3, 1, 9.0), (5, 1, 10.0)]
     assert store.listings().count() == 2
+
+
+def test_compaction_keeps_content_and_readers(spark):
+    """Made-up sightings in small runs, the last one redone; a reader starts before each compaction."""
+    def run(day, price):
+        at = dt.datetime(2024, 1, day, 12)
+        rows = [(100 * day + k, at.date(), "s", "", "Kia Rio", "Kia", "Rio", 2018, 0, "", f"u{(day + k) % 7}", "", "",
+                 price + k, at) for k in range(3)]
+        ingest_observations(spark.createDataFrame(rows, schemas.SIGHTINGS), store)
+
+    def content(df):
+        return sorted(map(tuple, df.collect()))
+
+    store = ListingStore(spark, fresh_dir(spark, "small-runs"))
+    for day in range(1, 7):
+        run(day, 10.0 * day)
+    run(6, 5.0)
+    store.table("listings").count()
+    before = {name: content(store.table(name)) for name in ("listings", "price_history", "latest")}
+    reader, n_files = store.prices(), len(store.files("price_history"))
+    store.compact()
+    assert n_files >= 6 and len(store.files("price_history")) == len(store.files("listings")) == 1
+    assert content(reader) == before["price_history"]
+    assert {name: content(store.table(name)) for name in before} == before
+    reader = store.listings()
+    store.compact()
+    assert content(reader) == content(store.listings()) == before["listings"]
+    run(7, 1.0)
+    assert store.prices().count() == len(before["price_history"]) + 3
