@@ -3,8 +3,8 @@ micro-batch is merged into a listing store with ``foreachBatch``.
 
 Stored tables are the state: the last price of a listing never expires,
 so no watermark or in-memory state store is used. Every micro-batch
-writes its batches with dynamic partition overwrite and its run rows last,
-so a micro-batch replayed after a restart rewrites the same batches; the
+writes its batches as one attempt and its run rows last, so a micro-batch
+replayed after a restart replaces the rows of its batches; the
 stream checkpoint makes each landed file count once.
 
 Sightings are grouped into landing-day runs. When more rows of an already
@@ -57,8 +57,6 @@ def stream_sightings(spark: SparkSession, source: str, store: ListingStore,
     """Ingest every sightings file landed in the folder ``source`` whose
     name matches ``name_glob`` (all files when None), available now."""
     reader = _reader(spark, schemas.SIGHTINGS, name_glob, max_files_per_trigger)
-    if max_files_per_trigger:
-        reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
     query = (reader.parquet(source).writeStream
              .foreachBatch(_sightings_batch(store, with_alerts))
              .option("checkpointLocation", checkpoint)
