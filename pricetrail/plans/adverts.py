@@ -11,12 +11,14 @@ from pyspark.sql import functions as F
 
 from pricetrail.operators import adverts as V
 from pricetrail.operators import history as H
+from pricetrail.operators import repairs as R
 from pricetrail.operators.analytics import current_listings
 from pricetrail.operators.searches import saved_search_digest as digest_searches
 from pricetrail.plans.ingest import flag_late
-from pricetrail.plans.sightings import CLASSIFIED_SQL, TRACKED_SQL, tracked_store
+from pricetrail.plans.sightings import (CLASSIFIED_SQL, NEW_LISTINGS_SQL, PRICE_HISTORY_LOG_SQL,
+                                        TRACKED_SQL, tracked_store)
 from pricetrail.plans.store import ListingStore
-from pricetrail.session import fresh_dir
+from pricetrail.session import ensure_checkpoint_dir, fresh_dir
 from pricetrail.sources import read_known_listings, read_known_prices, read_sightings
 
 
@@ -58,13 +60,18 @@ def merged_store(spark: SparkSession, store: ListingStore, sightings: DataFrame,
     listings = store.listings().join(duplicates.select("id"), "id", "left_anti")
     accepted = flag_late(sightings).where(~F.col("is_late"))
     prices = V.merged_price_log(accepted, listings, store.base["price_history"], duplicates)
+    _commit_whole(store, merged, listings, prices)
+    return merged
+
+
+def _commit_whole(store: ListingStore, copy: ListingStore, listings: DataFrame, prices: DataFrame) -> None:
+    """Write whole tables as the only batch of ``copy``, numbered as the last run of ``store``."""
     run = store.runs().agg(
         F.coalesce(F.max("batch_id"), F.lit(0)).alias("batch_id"), F.max("batch_date").alias("batch_date"),
         *[F.sum(c).alias(c) for c in ("rows_in", "late_rows", "new_listings", "updated_prices",
                                       "rejected_cards")], F.max("max_seq").alias("max_seq"))
     batch = F.lit(run.first()["batch_id"]).alias("batch_id")
-    merged.commit(listings.select("*", batch), prices.select("*", batch), None, run)
-    return merged
+    copy.commit(listings.select("*", batch), prices.select("*", batch), None, run)
 
 
 def read_duplicates(spark: SparkSession, merged: ListingStore) -> DataFrame:
@@ -73,6 +80,40 @@ def read_duplicates(spark: SparkSession, merged: ListingStore) -> DataFrame:
         f"{merged.root}/duplicates")
 
 
+def repair_late_sightings(spark: SparkSession, root: str) -> DataFrame:
+    """Splice late sightings into the tracked store; returns the corrections of its log."""
+    repaired = repaired_store(spark, tracked_store(spark, root), read_sightings(spark, root),
+                              fresh_dir(spark, "repaired"))
+    return read_corrections(spark, repaired)
+
+
+def repaired_store(spark: SparkSession, store: ListingStore, sightings: DataFrame,
+                   out: str) -> ListingStore:
+    """A copy of ``store`` under ``out`` as if no sighting had come late.
+
+    ``sightings`` are all that landed after its base tables, late ones included.
+    Like a merged store, the copy has no base tables and takes later runs.
+    """
+    repaired = ListingStore(spark, out)
+    base = store.base["listings"], store.base["price_history"]
+    late = flag_late(sightings).where("is_late")
+    ensure_checkpoint_dir(spark)
+    touched = R.touched_observations(sightings, late).checkpoint()
+    classified = H.classify(touched, *base, columns=H.KEYS).checkpoint()
+    logged = store.table("price_history", include_base=False)
+    R.log_corrections(classified, store.listings(), logged).write.parquet(f"{out}/corrections")
+    _commit_whole(store, repaired,
+                  R.corrected_listings(store.listings(), H.new_listings(touched, base[0])),
+                  R.corrected_log(store.prices(), read_corrections(spark, repaired)))
+    return repaired
+
+
+def read_corrections(spark: SparkSession, repaired: ListingStore) -> DataFrame:
+    """The log rows that a repaired store added, changed or withdrew."""
+    return spark.read.schema("id long, action string, car_id long, price double, date date").parquet(
+        f"{repaired.root}/corrections")
+
+
 # Reference SQL (DuckDB dialect): every search is compared with every alert, and
 # every duration with every advert.
 TIME_ON_MARKET_SQL = """WITH seen AS (
@@ -124,3 +165,16 @@ steps AS (SELECT id, car_id, price, date, true AS logged FROM stored UNION ALL
 SELECT id, car_id, price, date FROM (
     SELECT *, lag(price) OVER (PARTITION BY car_id ORDER BY NOT logged, date, id) AS before FROM steps)
 WHERE logged OR price IS DISTINCT FROM before"""
+
+REPAIR_LATE_SIGHTINGS_SQL = f"""WITH tracked AS ({TRACKED_SQL}
+    SELECT seq AS id, car_id, price, observed_on AS date FROM classified WHERE status <> 'unchanged'),
+repaired AS ({PRICE_HISTORY_LOG_SQL})
+SELECT id, CASE WHEN t.car_id IS NULL THEN 'add' WHEN r.car_id IS NULL THEN 'withdraw' ELSE 'change' END AS action,
+       coalesce(r.car_id, t.car_id) AS car_id, coalesce(r.price, t.price) AS price, coalesce(r.date, t.date) AS date
+FROM tracked t FULL JOIN repaired r USING (id) WHERE t.car_id IS DISTINCT FROM r.car_id"""
+
+REPAIRED_PRICE_LOG_SQL = f"""SELECT id, car_id, price, date FROM known_prices
+UNION ALL SELECT * FROM ({PRICE_HISTORY_LOG_SQL})"""
+
+REPAIRED_LISTINGS_SQL = f"""SELECT id, url, first_seen FROM known_listings
+UNION ALL SELECT id, url, first_seen FROM ({NEW_LISTINGS_SQL})"""

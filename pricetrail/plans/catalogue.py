@@ -10,6 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from pricetrail.operators import analytics as A
+from pricetrail.operators import model_names
 from pricetrail.operators import prices as P
 from pricetrail.plans.report import publish_report, read_report
 from pricetrail.session import fresh_dir
@@ -48,6 +49,10 @@ def total_listings(spark: SparkSession, root: str) -> DataFrame:
     return A.total_listings(read_known_listings(spark, root))
 
 
+def canonical_models(spark: SparkSession, root: str) -> DataFrame:
+    return model_names.canonical_models(read_known_listings(spark, root))
+
+
 def current_listings(spark: SparkSession, root: str, make: str | None = None,
                      model: str | None = None) -> DataFrame:
     return A.current_listings(*_tables(spark, root), make=make, model=model)
@@ -218,6 +223,21 @@ SELECT make, model, 100 * exp(-covar_pop(ln(price), year) / var_pop(year)) AS re
        count(*)::BIGINT AS listings, min(year) AS oldest_year, max(year) AS newest_year
 FROM current WHERE price > 0 AND year > 0 GROUP BY make, model HAVING count(DISTINCT year) > 1"""
 
+CANONICAL_MODELS_SQL = r"""WITH RECURSIVE titles AS (
+    SELECT id, list_filter(regexp_split_to_array(lower(coalesce(title, '')),
+                           '[\s\x{0B}\x{85}\x{A0}\x{1680}\x{2000}-\x{200A}\x{2028}\x{2029}\x{202F}\x{205F}\x{3000}]+'),
+                           lambda w: w <> '') AS words FROM known_listings),
+begun AS (SELECT words[:n] AS name, count(*) AS titles
+          FROM titles, generate_series(1, len(words)) AS g(n) GROUP BY 1),
+named AS (SELECT id, words, words[:1] AS name FROM titles
+          UNION ALL
+          SELECT n.id, n.words, n.words[:len(n.name) + 1]
+          FROM named n JOIN begun b ON b.name = n.name
+          JOIN begun l ON l.name = n.words[:len(n.name) + 1] AND len(n.words) > len(n.name)
+          WHERE l.titles >= 5 AND 10 * l.titles >= b.titles),
+longest AS (SELECT id, arg_max(array_to_string(name, ' '), len(name)) AS name FROM named GROUP BY id)
+SELECT id, coalesce(name, '') AS name, count(*) OVER (PARTITION BY coalesce(name, '')) AS listings FROM longest"""
+
 MARKET_TREND_SQL = "WITH " + _CLOSE + """,
 bounds AS (SELECT date_trunc('week', min(date))::DATE AS w0,
                   date_trunc('week', DATE '2023-12-31')::DATE AS w1 FROM known_prices),

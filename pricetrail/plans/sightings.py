@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from pricetrail.operators import analytics as A
 from pricetrail.operators import history as H
+from pricetrail.operators import price_index
 from pricetrail.operators.sequence import with_previous
 from pricetrail.plans import ingest as I
 from pricetrail.plans.report import publish_report, read_report
@@ -192,6 +193,10 @@ def segment_supply_trend(spark: SparkSession, root: str) -> DataFrame:
     return A.segment_supply_trend(read_sightings(spark, root))
 
 
+def make_price_index(spark: SparkSession, root: str) -> DataFrame:
+    return price_index.make_price_index(read_sightings(spark, root))
+
+
 def tracked_market_report(spark: SparkSession, root: str) -> DataFrame:
     store = tracked_store(spark, root)
     out = fresh_dir(spark, "tracked-report")
