@@ -10,12 +10,19 @@ least ``percent`` of the union. The steps:
    none with a probability of 3 in a million.
 3. Each class is compared with the first class of each of its bands. This
    connects most of a large group of near copies without forming its pairs.
-4. Only pairs of a shared band that are still unconnected are then compared.
+4. Classes that share a band with another component are then paired by rare
+   shingles (below), and only pairs of different components are compared.
 
 Every comparison first looks at the odd sketches, inside the join, and only
 pairs that pass are confirmed on the full sets of their texts. The sketch lets a
 pair at the threshold fail with a probability below 1 in 1,000.
 
+Boilerplate can fill most of many texts, so that they share bands but are no near
+duplicates. Comparing them all would take the square of their number. If a set of
+n shingles has a partner that is ``percent`` alike, both have one of their rarest
+shingles in common, those beyond the most frequent ``percent`` of each set less
+one. These hold no boilerplate unless it makes up ``percent`` of the text.
+
 Null and empty texts, and those without words, are linked with nothing. Rows
 that share a ``doc_id`` are treated as one document with all their links.
 """
@@ -28,7 +35,8 @@ from functools import lru_cache
 import numpy as np
 import pandas as pd
 import xxhash
-from pyspark.sql import Column, DataFrame
+from pyspark import TaskContext
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from pricetrail.llm import sketches
@@ -38,6 +46,7 @@ from pricetrail.llm.storage import bounded, keyed_texts, real_id, saved
 
 SIGNATURES = "doc_id long, n_shingles long, digest binary, bands array<long>, sketch array<long>"
 SETS_KEPT = 500
+SETS_AT_ONCE = 50
 
 
 def signatures(docs: DataFrame, size: int, percent: int) -> DataFrame:
@@ -87,6 +96,51 @@ def _confirmed(pairs: DataFrame, docs: DataFrame, size: int, percent: int) -> Da
             .mapInPandas(compare, "a long, b long"))
 
 
+def _rare_pairs(docs: DataFrame, classes: DataFrame, size: int, percent: int) -> DataFrame:
+    """Pairs ``(a, b)`` of different components that have a rare shingle in common.
+
+    ``classes`` gives ids and their components. All pairs that are ``percent``
+    alike are among the result. A set's shingles are ordered from the rarest to
+    the most frequent, which is the same order for all sets.
+    """
+
+    def spread(batches: Iterable[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        row = TaskContext.get().partitionId() << 40
+        for batch in batches:
+            for at in range(0, len(batch), SETS_AT_ONCE):
+                part = batch.iloc[at:at + SETS_AT_ONCE]
+                found = [shingle_set(text, size) for text in part["text"]]
+                sizes = [len(each) for each in found]
+                yield pd.DataFrame({"row": np.repeat(row + np.arange(len(part)), sizes),
+                                    "id": np.repeat(part["doc_id"].to_numpy(), sizes), "n": np.repeat(sizes, sizes),
+                                    "shingle": np.concatenate(found).view(np.int64)})
+                row += len(part)
+
+    texts = keyed_texts(docs).join(bounded(classes.select(F.col("id").alias("doc_id"))), "doc_id", "left_semi")
+    sets = saved(texts.mapInPandas(spread, "row long, id long, n long, shingle long"), "open-shingles")
+    # A shingle of one set pairs nothing; it only counts as one of its rarest.
+    often = sets.groupBy("shingle").agg(F.count(F.lit(1)).alias("often")).where("often > 1")
+    of_set = Window.partitionBy("row")
+    least = F.ceil(F.lit(percent) * F.col("n") / 100)
+    rare = (sets.join(often, "shingle").select(
+        "id", "n", "shingle", F.count(F.lit(1)).over(of_set).alias("common"),
+        F.row_number().over(of_set.orderBy("often", "shingle")).alias("place"))
+        .where(F.col("place") <= F.col("common") - least + 1)
+        .select("shingle", "id", "n", (F.col("common") - F.col("place") + 1).alias("left"))
+        .join(classes, "id"))
+    mixed = (rare.groupBy("shingle").agg(F.min("component").alias("lo"), F.max("component").alias("hi"))
+             .where("lo < hi").select("shingle"))
+    rare = saved(rare.join(mixed, "shingle", "left_semi"), "rare-shingles")
+    # Members meet the other components first, so that those of one never meet.
+    others = rare.select("shingle", F.col("component").alias("other")).distinct()
+    x, y = rare.join(others, "shingle").where("component < other").alias("x"), rare.alias("y")
+    n, m = F.col("x.n"), F.col("y.n")
+    enough = (100 + percent) * F.least("x.left", "y.left") >= percent * (n + m)
+    return (x.join(y, (F.col("x.shingle") == F.col("y.shingle")) & (F.col("x.other") == F.col("y.component"))
+                   & (100 * F.least(n, m) >= percent * F.greatest(n, m)) & enough)
+            .select(F.least("x.id", "y.id").alias("a"), F.greatest("x.id", "y.id").alias("b")).distinct())
+
+
 def near_duplicates(docs: DataFrame, size: int = 5, percent: int = 80) -> DataFrame:
     """``doc_id, n_shingles, component_id, kept`` for every document.
 
@@ -99,7 +153,7 @@ def near_duplicates(docs: DataFrame, size: int = 5, percent: int = 80) -> DataFr
         F.first("bands").alias("bands"), F.first("sketch").alias("sketch")), "classes")
     marks = classes.select("id", "n_shingles", "sketch")
 
-    keys = classes.select("id", F.posexplode("bands").alias("band", "key"))
+    keys = classes.select("id", F.explode("bands").alias("key"))
     firsts = (keys.groupBy("key").agg(F.min("id").alias("first"), F.max("id").alias("last"))
               .where("first < last").drop("last"))
     shared = saved(keys.join(saved(firsts, "band-firsts"), "key"), "shared-bands")
@@ -110,20 +164,14 @@ def near_duplicates(docs: DataFrame, size: int = 5, percent: int = 80) -> DataFr
              .where(_may_be_similar(percent)).select("a", "b"))
     links = saved(_confirmed(pairs, docs, size, percent), "links")
 
-    placed = saved(shared.join(connected_components(links), F.col("id") == F.col("node"), "left")
-                   .select("key", "band", "id", F.coalesce("component", "id").alias("component")),
-                   "placed-bands")
+    placed = (shared.join(connected_components(links), F.col("id") == F.col("node"), "left")
+              .select("key", "id", F.coalesce("component", "id").alias("component")))
     apart = (placed.groupBy("key").agg(F.min("component").alias("lo"), F.max("component").alias("hi"))
              .where("lo < hi").select("key"))
-    open_rows = saved(placed.join(apart, "key", "left_semi")
-                      .join(classes.select("id", "n_shingles", "sketch", "bands"), "id"), "open-bands")
-    band = F.col("x.band")
-    earlier = F.exists(F.sequence(F.lit(0), F.lit(sketches.bands_for(percent)[0] - 1)),
-                       lambda i: (i < band) & (F.get("x.bands", i) == F.get("y.bands", i)))
-    pairs = (open_rows.alias("x").join(open_rows.alias("y"), (F.col("x.key") == F.col("y.key"))
-             & (F.col("x.id") < F.col("y.id")) & (F.col("x.component") != F.col("y.component"))
-             & _may_be_similar(percent) & ~earlier)
-             .select(F.col("x.id").alias("a"), F.col("y.id").alias("b")))
+    open_ids = saved(placed.join(apart, "key", "left_semi").select("id", "component").distinct(), "open-classes")
+    pairs = (_rare_pairs(docs, open_ids, size, percent).join(marks.alias("x"), F.col("a") == F.col("x.id"))
+             .join(marks.alias("y"), F.col("b") == F.col("y.id"))
+             .where(_may_be_similar(percent)).select("a", "b").distinct())
     more = _confirmed(pairs, docs, size, percent)
     groups = connected_components(saved(links.union(more), "all-links"))
 
@@ -137,7 +185,15 @@ def near_duplicates(docs: DataFrame, size: int = 5, percent: int = 80) -> DataFr
 
 
 def without_near_duplicates(docs: DataFrame, size: int = 5, percent: int = 80) -> DataFrame:
-    """The rows of ``docs`` that stay when one document of each group is kept."""
-    found = near_duplicates(docs, size, percent)
+    """The rows of ``docs`` that stay when one document of each group is kept.
+
+    Of rows with the same ``doc_id`` and text, one stays.
+    """
+    found = saved(near_duplicates(docs, size, percent), "groups")
     dropped = saved(found.where(~F.col("kept")).select("doc_id"), "dropped-copies")
-    return docs.join(bounded(dropped), "doc_id", "left_anti").select(docs.columns)
+    repeated = saved(found.groupBy("doc_id").count().where("count > 1").select("doc_id"), "repeated-ids")
+    kept = docs.join(bounded(dropped), "doc_id", "left_anti").alias("kept")
+    same = F.col("kept.doc_id").eqNullSafe(F.col("repeated.doc_id"))
+    again = bounded(repeated).alias("repeated")
+    return (kept.join(again, same, "left_anti").select(docs.columns).unionByName(
+        kept.join(again, same, "left_semi").select(docs.columns).dropDuplicates(["doc_id", "text"])))
