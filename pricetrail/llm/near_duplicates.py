@@ -131,13 +131,21 @@ def _rare_pairs(docs: DataFrame, classes: DataFrame, size: int, percent: int) ->
     mixed = (rare.groupBy("shingle").agg(F.min("component").alias("lo"), F.max("component").alias("hi"))
              .where("lo < hi").select("shingle"))
     rare = saved(rare.join(mixed, "shingle", "left_semi"), "rare-shingles")
+
+    def possible(n: Column, left: Column, least_m: Column, most_m: Column, most_left: Column) -> Column:
+        """Whether a set may be alike to one with these bounds on its size and on what is left."""
+        return ((100 * n >= percent * least_m) & (100 * most_m >= percent * n)
+                & ((100 + percent) * F.least(left, most_left) >= percent * (n + least_m)))
+
     # Members meet the other components first, so that those of one never meet.
-    others = rare.select("shingle", F.col("component").alias("other")).distinct()
-    x, y = rare.join(others, "shingle").where("component < other").alias("x"), rare.alias("y")
-    n, m = F.col("x.n"), F.col("y.n")
-    enough = (100 + percent) * F.least("x.left", "y.left") >= percent * (n + m)
-    return (x.join(y, (F.col("x.shingle") == F.col("y.shingle")) & (F.col("x.other") == F.col("y.component"))
-                   & (100 * F.least(n, m) >= percent * F.greatest(n, m)) & enough)
+    others = rare.groupBy("shingle", F.col("component").alias("other")).agg(
+        F.min("n").alias("least_m"), F.max("n").alias("most_m"), F.max("left").alias("most_left")).alias("o")
+    x, y = rare.alias("x"), rare.alias("y")
+    n, left = F.col("x.n"), F.col("x.left")
+    met = x.join(others, (F.col("x.shingle") == F.col("o.shingle")) & (F.col("component") < F.col("other"))
+                 & possible(n, left, F.col("least_m"), F.col("most_m"), F.col("most_left"))).select("x.*", "other")
+    return (met.alias("x").join(y, (F.col("x.shingle") == F.col("y.shingle")) & (F.col("x.other") == F.col("y.component"))
+                                & possible(n, left, F.col("y.n"), F.col("y.n"), F.col("y.left")))
             .select(F.least("x.id", "y.id").alias("a"), F.greatest("x.id", "y.id").alias("b")).distinct())
 
 
