@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pricetrail.operators import adverts as V
+from pricetrail.operators import coming_drops as D
 from pricetrail.operators import history as H
 from pricetrail.operators import repairs as R
 from pricetrail.operators.analytics import current_listings
@@ -39,6 +40,11 @@ def saved_search_digest(spark: SparkSession, root: str) -> DataFrame:
                            H.listing_alerts(classified, extra=["make", "model", "year"]))
 
 
+def coming_price_drops(spark: SparkSession, root: str) -> DataFrame:
+    """Adverts seen lately, with the chance that waiting two weeks pays."""
+    return D.coming_price_drops(read_sightings(spark, root))
+
+
 def merge_duplicate_adverts(spark: SparkSession, root: str) -> DataFrame:
     """Merge the tracked listings of one advert; returns the listings removed."""
     merged = merged_store(spark, tracked_store(spark, root), read_sightings(spark, root),

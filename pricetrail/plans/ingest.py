@@ -64,7 +64,7 @@ def late_sightings(sightings: DataFrame) -> DataFrame:
 
 def ingest_observations(sightings: DataFrame, store: ListingStore,
                         first_batch: int | None = None, keep_landed: bool = False,
-                        with_alerts: bool = False) -> DataFrame:
+                        with_alerts: bool = False, apart: bool = False) -> DataFrame:
     """Ingest landed rows, one run per landing day, and return the run rows.
 
     State is the store as left by runs before the earliest run ingested
@@ -74,7 +74,8 @@ def ingest_observations(sightings: DataFrame, store: ListingStore,
 
     With ``keep_landed`` the raw rows are kept per run (so a run can be
     redone when more of its rows land); with ``with_alerts`` the run's
-    new-listing and price-drop alerts are written too.
+    new-listing and price-drop alerts are written too. With ``apart`` each run
+    has files of its own, as if the runs had been ingested one by one.
 
     Columns: batch_date, rows_in, late_rows, new_listings, updated_prices,
     max_seq.
@@ -126,7 +127,7 @@ def ingest_observations(sightings: DataFrame, store: ListingStore,
         classified.select("seq", "batch_id"), "seq", "inner") if with_alerts else None)
     store.commit(listings, prices, late.select("seq", "website", "listing_id",
                                               "reason", "batch_id"), runs,
-                 landed=landed_rows, alerts=alerts)
+                 landed=landed_rows, alerts=alerts, apart=apart)
     return (store.runs().where(F.col("batch_id") >= first_batch)
             .select("batch_date", "rows_in", "late_rows", "new_listings",
                     "updated_prices", "max_seq"))

@@ -11,6 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from pricetrail.functions import utc_date
 from pricetrail.operators import analytics as A
 from pricetrail.operators import history as H
 from pricetrail.operators import price_index
@@ -69,6 +70,28 @@ def observation_ingest(spark: SparkSession, root: str) -> DataFrame:
     return I.ingest_observations(read_sightings(spark, root), store)
 
 
+def compact_store(spark: SparkSession, root: str) -> DataFrame:
+    """Merge the files of a store that took one run per landing day.
+
+    The last run is ingested twice, as after a failure, so the store also holds
+    a replaced attempt.
+
+    Columns: table_name, rows, files_before, files_after.
+    """
+    store, sightings = _known_store(spark, root, "compact"), read_sightings(spark, root)
+    I.ingest_observations(sightings, store, apart=True)
+    last = store.runs().agg(F.max("batch_id")).first()[0]
+    if last is not None:
+        again = sightings.where(I.batch_id_of(utc_date(F.col("landed_at"))) == last)
+        I.ingest_observations(again, store, first_batch=last, apart=True)
+    tables = ("listings", "price_history")
+    before = {name: len(store.files(name)) for name in tables}
+    store.compact()
+    return spark.createDataFrame(
+        [(name, store.table(name).count(), before[name], len(store.files(name))) for name in tables],
+        "table_name string, rows long, files_before long, files_after long")
+
+
 def append_store_batch(spark: SparkSession, root: str, batch_id: int = 1) -> DataFrame:
     """Append the catalogue rows and price rows of all sightings as one batch.
 

@@ -23,7 +23,7 @@ from __future__ import annotations
 import time
 import uuid
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -164,22 +164,39 @@ class ListingStore:
         (rows.select(*schemas.STORE_TABLES[name].fieldNames(), F.col("batch_id").cast("bigint"))
          .write.parquet(self._attempt_path(name, attempt)))
 
+    def _write_apart(self, name: str, rows: DataFrame, attempt: Column) -> None:
+        """Write the rows of every batch into the folder of its own attempt."""
+        (rows.withColumn("attempt", attempt).hint("rebalance", "attempt")
+         .write.mode("append").partitionBy("attempt").parquet(self._path(name)))
+
     def commit(self, listings: DataFrame | None, prices: DataFrame | None,
                rejects: DataFrame | None, runs: DataFrame,
                landed: DataFrame | None = None,
-               alerts: DataFrame | None = None) -> None:
-        """Write one or more batches: data tables first, run rows last."""
+               alerts: DataFrame | None = None, apart: bool = False) -> None:
+        """Write one or more batches: data tables first, run rows last.
+
+        The batches share files, unless they are to be kept ``apart``: then each
+        has its own, as if it had been committed alone.
+        """
         attempt = self._new_attempt()
+        own = F.concat(F.lit(f"{attempt}-"), F.col("batch_id").cast("string"))
+        if apart:
+            self._written |= {r.attempt for r in runs.select(own.alias("attempt")).collect()}
         latest = None if prices is None else latest_rows(prices, "batch_id")
         for name, rows in (("listings", listings), ("price_history", prices), ("latest", latest),
                            ("rejects", rejects), ("landed", landed),
                            ("alerts", alerts)):
-            if rows is not None:
+            if rows is not None and apart:
+                self._write_apart(name, rows.select(*schemas.STORE_TABLES[name].fieldNames(),
+                                                    F.col("batch_id").cast("bigint")), own)
+            elif rows is not None:
                 self._write(name, rows.hint("rebalance"), attempt)
-        runs_cols = schemas.RUNS.fieldNames()
-        (runs.select(*[F.col(c).cast(schemas.RUNS[c].dataType) for c in runs_cols],
-                     F.lit(time.time_ns()).alias("committed_at"))
-         .write.parquet(self._attempt_path("runs", attempt)))
+        records = runs.select(*[F.col(c).cast(schemas.RUNS[c].dataType) for c in schemas.RUNS.fieldNames()],
+                              F.lit(time.time_ns()).alias("committed_at"))
+        if apart:
+            self._write_apart("runs", records, own)
+        else:
+            records.write.parquet(self._attempt_path("runs", attempt))
 
     def compact(self, rows_per_file: int = 1_000_000) -> None:
         """Merge the files of all runs; the content stays as it is.

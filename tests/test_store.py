@@ -5,6 +5,7 @@ import tempfile
 
 import pyarrow.parquet as pq
 
+from pricetrail.plans import sightings
 from pricetrail.plans.ingest import ingest_observations
 from pricetrail.plans.store import ListingStore
 from pricetrail.plans.streams import stream_observation_ingest
@@ -121,3 +122,26 @@ def test_streams_read_a_table_of_part_files(spark, sf001):
     cols = ["id", "car_id", "price", "date"]
     whole = _rows(stream_observation_ingest(spark, sf001), cols)
     assert whole and _rows(stream_observation_ingest(spark, root), cols) == whole
+
+
+def test_one_run_per_day_then_compacted(spark, sf001):
+    found = {r.table_name: r for r in sightings.compact_store(spark, sf001).collect()}
+    tracked = sightings.tracked_store(spark, sf001)
+    runs = tracked.runs()
+    for name, wrote in (("listings", "new_listings > 0"), ("price_history", "new_listings + updated_prices > 0")):
+        assert found[name].rows == tracked.table(name).count()
+        # One file of the stored table and one for each run that added rows.
+        assert found[name].files_before == 1 + runs.where(wrote).count() > 50
+        assert found[name].files_after <= 10
+
+
+def test_runs_kept_apart_equal_runs_together(spark, sf001):
+    together, apart = (_store(spark, sf001, tempfile.mkdtemp() + "/store") for _ in range(2))
+    ingest_observations(read_sightings(spark, sf001), together)
+    ingest_observations(read_sightings(spark, sf001), apart, apart=True)
+    for name in ("listings", "price_history", "rejects", "latest"):
+        rows = [sorted(map(str, s.table(name).collect())) for s in (together, apart)]
+        assert rows[0] == rows[1]
+    apart.compact()
+    apart.compact()
+    assert sorted(map(str, apart.table("listings").collect())) == sorted(map(str, together.table("listings").collect()))
