@@ -5,21 +5,22 @@ modulo two primes. The difference of two prefix hashes stands for the span
 between them, so equal spans are recognised in constant time wherever they lie,
 and a binary search finds how far two texts agree.
 
-A fingerprint keeps the length and the prefix hashes at up to 32 even steps,
-whose width is a power of two, so that the steps of texts of different length
-coincide. Equal texts have equal fingerprints. The likeness of two fingerprints
-is the share of the longer text that lies in equal spans at equal places.
-
-The likeness of two texts is the share of the longer one in stretches that both
-have, wherever they lie. Spans of ``SPAN`` characters are compared at about every
-eighth place, chosen by their own hash, so that a text and its edited copy choose
-the same ones; each match is then extended both ways as far as the texts agree.
+A fingerprint keeps the prefix hashes at the start, at the end and at about 32 to
+64 cuts between them, which the characters behind a cut choose. So the spans
+between cuts can be compared by the fingerprints alone, and an insertion changes
+only the span that it lies in. Longer texts have coarser cuts; of two texts, the
+coarser cuts are compared. The likeness of two fingerprints is the share of the
+longer text in spans that both have, repeated spans as often as both have them.
+Texts too short for a cut are alike only if they are equal.
+
 Null and empty texts have the same fingerprint and a likeness of 1.
 """
 
 from __future__ import annotations
 
+from base64 import b64decode, b64encode
 from collections.abc import Iterable, Iterator
+from dataclasses import dataclass
 from hashlib import sha256
 
 import numpy as np
@@ -27,23 +28,26 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from pricetrail.llm.shingles import mixed
 from pricetrail.llm.storage import NO_ID, in_small_batches, real_id
 
 PRIMES = (2147483647, 2147483629)
 BASES = (911382323, 972663749)
-STEPS = 32
-SPAN = 32
-CHOSEN = 8
-_powers = np.ones((2, 1), dtype=np.uint64)
+WINDOW = 8
+MOST_CUTS = 64
+LEAST_COARSENESS = 3
+ALWAYS = 255
+_STORED = np.dtype([("place", "<u4"), ("stays", "u1"), ("first", "<u4"), ("second", "<u4")])
+_powers = {inverse: np.ones((2, 1), dtype=np.uint64) for inverse in (False, True)}
 
 
-def _powers_to(n: int) -> np.ndarray:
-    global _powers
-    while _powers.shape[1] < n:
-        k = _powers.shape[1]
-        _powers = np.stack([np.concatenate([row, row * np.uint64(pow(b, k, p)) % np.uint64(p)])
-                            for row, b, p in zip(_powers, BASES, PRIMES)])
-    return _powers
+def _powers_to(n: int, inverse: bool = False) -> np.ndarray:
+    """Powers of the bases, or of their inverses, modulo the primes."""
+    while _powers[inverse].shape[1] < n:
+        k = _powers[inverse].shape[1]
+        _powers[inverse] = np.stack([np.concatenate([row, row * np.uint64(pow(b, -k if inverse else k, p)) % np.uint64(p)])
+                                     for row, b, p in zip(_powers[inverse], BASES, PRIMES)])
+    return _powers[inverse]
 
 
 class PrefixHashes:
@@ -75,124 +79,115 @@ class PrefixHashes:
                 high = mid - 1
         return low
 
+    def cuts(self, coarseness: int) -> tuple[np.ndarray, np.ndarray]:
+        """Places that the text itself chooses, and the coarseness up to which each stays.
 
-    def common_before(self, i: int, other: PrefixHashes, j: int) -> int:
-        """How many characters before ``i`` agree with those of ``other`` before ``j``."""
-        low, high = 0, min(i, j)
-        while low < high:
-            mid = (low + high + 1) // 2
-            if self.span(i - mid, i, max(0, j - i)) == other.span(j - mid, j, max(0, i - j)):
-                low = mid
-            else:
-                high = mid - 1
-        return low
-
-    def chosen_spans(self, top: int) -> tuple[np.ndarray, np.ndarray]:
-        """Places of the spans that their hash chooses, and the hashes as if all began at ``top``."""
+        A place counts if the hash of the ``WINDOW`` characters from it ends in at
+        least ``coarseness`` zero bits.
+        """
         prime, sums = np.uint64(PRIMES[0]), self.sums[0]
-        count = max(0, len(self) - SPAN + 1)
-        shifts = _powers_to(top + 1)[0, top - count + 1:top + 1][::-1]
-        hashes = (sums[SPAN:] + prime - sums[:count]) % prime * shifts % prime if count else sums[:0]
-        places = np.flatnonzero(hashes % np.uint64(CHOSEN) == 0)
-        return places, hashes[places]
-
-
-def text_likeness(a: PrefixHashes, b: PrefixHashes) -> float:
-    """Share of the longer text in stretches that both texts have."""
-    n, m = len(a), len(b)
-    if not n or not m:
-        return float(n == m)
-    in_a, in_b = np.zeros(n, dtype=bool), np.zeros(m, dtype=bool)
-
-    def share(i: int, j: int) -> int:
-        back, ahead = a.common_before(i, b, j), a.common_extension(i, b, j)
-        in_a[i - back:i + ahead] = in_b[j - back:j + ahead] = True
-        return ahead
-
-    end_a = end_b = share(0, 0)
-    share(n, m)
-    (places, hashes), (others, found) = a.chosen_spans(max(n, m)), b.chosen_spans(max(n, m))
-    order = np.argsort(found, kind="stable")
-    others, found = others[order], found[order]
-    first, stop = np.searchsorted(found, hashes), np.searchsorted(found, hashes, side="right")
-    for k in np.flatnonzero(first < stop).tolist():
-        i = int(places[k])
-        if not in_a[i:i + SPAN].all():
-            # Of repeated spans, the next one after the last match most likely continues it.
-            same = others[first[k]:stop[k]]
-            j = int(same[np.searchsorted(same, end_b + max(0, i - end_a) - SPAN) % len(same)])
-            ahead = share(i, j)
-            end_a, end_b = i + ahead, j + ahead
-    return int(min(in_a.sum(), in_b.sum())) / max(n, m)
-
-
-def _width(n: int) -> int:
-    width = 1
-    while width * STEPS < n:
-        width *= 2
-    return width
-
-
-def fingerprint(text: str | PrefixHashes) -> tuple[int, np.ndarray]:
-    """Length, and the two prefix hashes at each step and at the end."""
-    hashes = PrefixHashes(text) if isinstance(text, str) else text
-    n = len(hashes)
-    places = np.append(np.arange(0, n, _width(n)), n)
-    return n, hashes.sums[0, places] << np.uint64(32) | hashes.sums[1, places]
-
-
-def likeness(a: tuple[int, np.ndarray], b: tuple[int, np.ndarray]) -> float:
-    """Share of the longer text in equal spans at equal places."""
-    n, m = a[0], b[0]
-    if n == m == 0:
+        count = max(0, len(self) - WINDOW + 1)
+        spans = (sums[WINDOW:] + prime - sums[:count]) % prime if count else sums[:0]
+        hashes = mixed(spans * _powers_to(count, inverse=True)[0, :count] % prime)
+        places = np.flatnonzero(hashes & np.uint64((1 << coarseness) - 1) == 0)
+        lowest = hashes[places] & (~hashes[places] + np.uint64(1))
+        return places, np.log2(np.maximum(lowest, np.uint64(1)).astype(np.float64)).astype(np.int64)
+
+
+@dataclass(frozen=True)
+class Fingerprint:
+    """Prefix hashes of a text at its start, its cuts and its end."""
+
+    places: np.ndarray
+    stays: np.ndarray
+    sums: np.ndarray
+    coarseness: int
+
+    @staticmethod
+    def of(text: str | PrefixHashes) -> Fingerprint:
+        hashes = PrefixHashes(text) if isinstance(text, str) else text
+        n, coarseness = len(hashes), LEAST_COARSENESS
+        while n >> coarseness > MOST_CUTS:
+            coarseness += 1
+        places, stays = hashes.cuts(coarseness)
+        # The cuts of a repetitive text come in large groups of equal windows.
+        while len(places) > 2 * MOST_CUTS:
+            coarseness += 1
+            places, stays = places[stays >= coarseness], stays[stays >= coarseness]
+        inside = places > 0
+        places = np.concatenate([[0], places[inside], [n]])
+        return Fingerprint(places, np.concatenate([[ALWAYS], stays[inside], [ALWAYS]]),
+                           hashes.sums[:, places], coarseness)
+
+    def __str__(self) -> str:
+        rows = np.empty(len(self.places), dtype=_STORED)
+        rows["place"], rows["stays"], (rows["first"], rows["second"]) = self.places, self.stays, self.sums
+        return f"{self.coarseness}:" + b64encode(rows.tobytes()).decode("ascii")
+
+    @staticmethod
+    def read(stored: str) -> Fingerprint:
+        coarseness, rows = stored.split(":")
+        rows = np.frombuffer(b64decode(rows), dtype=_STORED)
+        return Fingerprint(rows["place"].astype(np.int64), rows["stays"].astype(np.int64),
+                           np.stack([rows["first"], rows["second"]]).astype(np.uint64), int(coarseness))
+
+    def spans(self, coarseness: int) -> tuple[np.ndarray, np.ndarray]:
+        """Hash and length of each span between neighbouring cuts, wherever it lies."""
+        kept = self.stays >= coarseness
+        places, sums = self.places[kept], self.sums[:, kept]
+        back = _powers_to(int(places[-1]) + 1, inverse=True)[:, places[:-1]]
+        primes = np.array(PRIMES, dtype=np.uint64)[:, None]
+        first, second = (sums[:, 1:] + primes - sums[:, :-1]) % primes * back % primes
+        return first << np.uint64(32) | second, np.diff(places)
+
+
+def likeness(a: Fingerprint, b: Fingerprint) -> float:
+    """Share of the longer text in spans that both texts have."""
+    longer = max(int(a.places[-1]), int(b.places[-1]))
+    if not longer:
         return 1.0
-    width = _width(max(n, m))
-    places = np.arange(0, min(n, m) + 1, width)
-    if n == m and n % width:
-        places = np.append(places, n)
-    spans = [np.diff(_at(f, places), axis=0) % np.array(PRIMES) for f in (a, b)]
-    return int(np.diff(places)[(spans[0] == spans[1]).all(axis=1)].sum()) / max(n, m)
-
-
-def _at(mark: tuple[int, np.ndarray], places: np.ndarray) -> np.ndarray:
-    """Both prefix hashes at places that are steps of the fingerprint or its end."""
-    n, sums = mark
-    found = sums[np.where(places == n, len(sums) - 1, places // _width(n))]
-    return np.stack([found >> np.uint64(32), found & np.uint64(0xFFFFFFFF)], axis=1).astype(np.int64)
-
-
-def as_string(mark: tuple[int, np.ndarray]) -> str:
-    return f"{mark[0]:x}-" + mark[1][1:].astype(">u8").tobytes().hex()
+    coarseness = max(a.coarseness, b.coarseness)
+    (own, lengths), (others, _) = a.spans(coarseness), b.spans(coarseness)
+    keys, first, times = np.unique(own, return_index=True, return_counts=True)
+    found, again = np.unique(others, return_counts=True)
+    _, i, j = np.intersect1d(keys, found, assume_unique=True, return_indices=True)
+    return int((np.minimum(times[i], again[j]) * lengths[first[i]]).sum()) / longer
 
 
 def compare_texts(rows: DataFrame, others: list[str], digests: Iterable[str] = ()) -> DataFrame:
-    """Fingerprints of ``text`` and of the columns ``others``, and the likeness of the texts.
+    """Fingerprints of ``text`` and of the columns ``others``, and their likeness.
 
     Returns ``doc_id``, ``n_chars`` and ``fingerprint``, then for each other
-    column ``<name>_fingerprint`` and ``near_<name>``, and ``<name>_sha256`` for
-    those in ``digests``.
+    column ``<name>_fingerprint``, the likeness ``near_<name>`` and
+    ``same_start_<name>``, the number of characters before the first difference,
+    and ``<name>_sha256`` for those in ``digests``. Every row is compared by itself,
+    repeated ids included.
     """
     in_small_batches(rows.sparkSession)
 
     def compare(batches: Iterable[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
             out = {"doc_id": batch["doc_id"], "n_chars": [], "fingerprint": []}
-            out |= {f"{kind}{name}{end}": [] for name in others for kind, end in (("", "_fingerprint"), ("near_", ""))}
+            out |= {f"{kind}{name}{end}": [] for name in others
+                    for kind, end in (("", "_fingerprint"), ("near_", ""), ("same_start_", ""))}
             # The prefix hashes of one row at a time are held.
             for text, *rest in zip(batch["text"], *(batch[name] for name in others)):
                 own = PrefixHashes(text)
+                mark = Fingerprint.of(own)
                 out["n_chars"].append(len(own))
-                out["fingerprint"].append(as_string(fingerprint(own)))
+                out["fingerprint"].append(str(mark))
                 for name, other in zip(others, map(PrefixHashes, rest)):
-                    out[f"{name}_fingerprint"].append(as_string(fingerprint(other)))
-                    out[f"near_{name}"].append(text_likeness(own, other))
+                    other_mark = Fingerprint.of(other)
+                    out[f"{name}_fingerprint"].append(str(other_mark))
+                    out[f"near_{name}"].append(likeness(mark, other_mark))
+                    out[f"same_start_{name}"].append(own.common_extension(0, other, 0))
             for name in others:
                 if name in digests:
                     out[f"{name}_sha256"] = [sha256(t.encode("utf-8")).hexdigest() for t in batch[name]]
             yield pd.DataFrame(out)
 
     schema = "doc_id long, n_chars long, fingerprint string" + "".join(
-        f", {n}_fingerprint string, near_{n} double" + (f", {n}_sha256 string" if n in digests else "") for n in others)
+        f", {n}_fingerprint string, near_{n} double, same_start_{n} long" + (f", {n}_sha256 string" if n in digests else "") for n in others)
     texts = [F.coalesce(F.col(c).cast("string"), F.lit("")).alias(c) for c in ["text", *others]]
     return rows.select(F.coalesce(F.col("doc_id").cast("long"), F.lit(NO_ID)).alias("doc_id"), *texts
                        ).mapInPandas(compare, schema).withColumn("doc_id", real_id())

@@ -15,7 +15,7 @@ from tokenizers import Tokenizer
 from pricetrail.llm import personal_data, pieces, quality, sketches
 from pricetrail.llm.components import connected_components
 from pricetrail.llm.embedding_duplicates import embedding_duplicates
-from pricetrail.llm.fingerprints import PrefixHashes, compare_texts, fingerprint, likeness
+from pricetrail.llm.fingerprints import Fingerprint, PrefixHashes, compare_texts, likeness
 from pricetrail.llm.near_duplicates import near_duplicates, without_near_duplicates
 from pricetrail.llm.packing import cut_lengths, pack_documents
 from pricetrail.llm.shingles import shingle_set, similar
@@ -217,20 +217,29 @@ def test_fingerprints(spark):
     a, b = PrefixHashes(text), PrefixHashes(other)
     assert a.common_extension(0, b, 0) == 333 and a.common_extension(334, b, 334) == len(text) - 334
     assert a.common_extension(41, b, 0) == 333
-    assert 0.9 < likeness(fingerprint(text), fingerprint(other)) < 1
     rows = table(spark, [text, "", None]).withColumn("other", F.lit(text))
     found = {r.doc_id: r for r in compare_texts(rows, ["other"]).collect()}
     assert found[0].near_other == 1 and found[0].fingerprint == found[0].other_fingerprint
     assert found[1].fingerprint == found[2].fingerprint and found[1].near_other == 0
+    assert [found[i].same_start_other for i in range(3)] == [len(text), 0, 0]
 
 
-def test_likeness_of_texts_survives_insertions(spark):
+def test_stored_fingerprints_give_the_likeness_wherever_the_shared_text_lies(spark):
     text = " ".join(f"word{i * i % 977}" for i in range(500))
-    edited = [text[:9] + "#" + text[9:], text[2000:] + text[:2000], text[:1000] + "##" + text[1100:], "x" * 4000]
-    found = {r.doc_id: r.near_other for r in
+    edited = [text[:9] + "#" + text[9:], text[2000:] + text[:2000], text[:1000] + "##" + text[1100:], "x" * 4000,
+              text[:len(text) * 2 // 3] + " ".join(f"other{i * 7 % 991}" for i in range(170)), text * 2]
+    found = {r.doc_id: r for r in
              compare_texts(table(spark, edited).withColumn("other", F.lit(text)), ["other"]).collect()}
-    assert found[0] == pytest.approx(len(text) / (len(text) + 1)) and found[1] > 0.99
-    assert found[2] == pytest.approx(1 - 100 / len(text), abs=0.01) and found[3] < 0.01
+    for i, expected in enumerate([1, 1, 1 - 100 / len(text), 0, 2 / 3, 1 / 2]):
+        row = found[i]
+        assert row.near_other == pytest.approx(expected, abs=0.1)
+        assert row.near_other == likeness(*map(Fingerprint.read, (row.fingerprint, row.other_fingerprint)))
+
+
+def test_repetitive_texts_have_short_fingerprints():
+    for text in ("a" * 100_000, "ab" * 50_000, "one line again\n" * 9_000):
+        assert len(str(Fingerprint.of(text))) < 2_500
+        assert likeness(Fingerprint.of(text), Fingerprint.of(text)) == 1
 
 
 def library_pieces(model, text):
