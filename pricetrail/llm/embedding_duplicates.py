@@ -6,17 +6,21 @@ about 2,048, and one task compares one pair of tiles:
 
 * each unit vector x is stored as 8-bit steps q and a scale s, with the exact
   length e of the error x - s q. Products of the steps are whole numbers that
-  32-bit floats hold exactly, so |<x, y> - s t <q, r>| <= e |t r| + f bounds the
-  error of each product;
+  32-bit floats hold exactly up to 1,040 dimensions, and 64-bit floats beyond, so
+  |<x, y> - s t <q, r>| <= e |t r| + f bounds the error of each product;
 * pairs whose bound lies above or below the threshold are decided; only the
-  rest are computed again in double precision.
+  rest are computed again in double precision, a few megabytes at a time.
+
+Vectors are first divided by a power of two near their largest component. That
+changes no cosine and keeps the lengths of very large and very small ones finite.
 
 A task returns, per vector, the number of its links and the least vector that
 they reach within the two tiles, never the pairs themselves. The number of tile
 pairs grows with the square of a label's distinct vectors.
 
 Null, empty and zero vectors, vectors with null or non-finite values, vectors of
-different lengths and rows without a label link with nothing.
+different lengths and rows without a label link with nothing. Rows that repeat a
+``vec_id`` count as vectors of their own.
 """
 
 from __future__ import annotations
@@ -32,6 +36,12 @@ from pricetrail.llm.storage import saved
 TILE = 2048
 BLOCK = 512
 ROUNDING = 1e-12
+PAIR_BYTES = 8 << 20
+
+
+def _scaled(vectors: np.ndarray) -> np.ndarray:
+    """Each vector divided by the power of two that brings its largest component to 0.5 to 1."""
+    return np.ldexp(vectors, -np.frexp(np.abs(vectors).max(axis=1))[1][:, None])
 
 
 def _quantised(unit: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
@@ -45,19 +55,23 @@ def _quantised(unit: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray, np
 
 def linked_pairs(vectors: np.ndarray, rows: np.ndarray, cols: np.ndarray, threshold: float):
     """Yield index arrays of the pairs (row, col) with a cosine of at least ``threshold``."""
+    vectors = _scaled(vectors)
     lengths = np.linalg.norm(vectors, axis=1)
     steps, scale, error, length = _quantised(vectors / lengths[:, None])
-    right = steps[cols].astype(np.float32).T
+    exact = np.float32 if vectors.shape[1] * 127 ** 2 <= 1 << 24 else np.float64
+    at_once = max(1, PAIR_BYTES // (8 * vectors.shape[1]))
+    right = steps[cols].astype(exact).T
     for at in range(0, len(rows), BLOCK):
         part = rows[at:at + BLOCK]
-        near = (steps[part].astype(np.float32) @ right) * scale[part][:, None] * scale[cols]
+        near = (steps[part].astype(exact) @ right) * scale[part][:, None] * scale[cols]
         bound = error[part][:, None] * length[cols] + error[cols] + ROUNDING
         sure = near - bound >= threshold
         a, b = np.nonzero(~sure & (near + bound >= threshold))
-        for k in range(0, len(a), 1 << 16):
-            i, j = part[a[k:k + (1 << 16)]], cols[b[k:k + (1 << 16)]]
+        for k in range(0, len(a), at_once):
+            row, col = a[k:k + at_once], b[k:k + at_once]
+            i, j = part[row], cols[col]
             cosine = np.einsum("nd,nd->n", vectors[i], vectors[j]) / (lengths[i] * lengths[j])
-            sure[a[k:k + (1 << 16)], b[k:k + (1 << 16)]] = cosine >= threshold
+            sure[row, col] = cosine >= threshold
         a, b = np.nonzero(sure)
         yield part[a], cols[b]
 

@@ -7,6 +7,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+from pricetrail.llm import embedding_duplicates
 from pricetrail.llm import hard_negatives as H
 from pricetrail.llm.centroid_clusters import PtolemaicAssigner, cluster_vectors, to_pivots
 
@@ -118,3 +119,29 @@ def test_places_form_a_continuous_curve():
     places = H.hilbert_places(grid, 0, 15)
     along = grid[sorted(range(len(grid)), key=places.__getitem__)]
     assert (np.abs(np.diff(along, axis=0)).sum(axis=1) == 1).all()
+
+
+def test_cosine_links_across_tiles_at_every_size_of_component(spark, monkeypatch):
+    rng = np.random.default_rng(5)
+    centres = rng.normal(size=(12, 24))
+    points = centres[rng.integers(0, 12, 240)] + rng.normal(size=(240, 24)) * 0.25
+    unit = points / np.linalg.norm(points, axis=1)[:, None]
+    links = unit @ unit.T >= 0.93
+    sizes = np.array([1.0, 1e200, 1e-200, 1e300])[np.arange(240) % 4]
+    rows = [(i, "x", p.tolist()) for i, p in enumerate(points * sizes[:, None])]
+    monkeypatch.setattr(embedding_duplicates, "TILE", 64)
+    found = embedding_duplicates.embedding_duplicates(
+        spark.createDataFrame(rows, "vec_id long, label string, embedding array<double>")).collect()
+    assert links.sum() > 1_000
+    assert [r.n_links for r in sorted(found)] == (links.sum(axis=1) - 1).tolist()
+
+
+def test_uncertain_pairs_are_compared_in_small_blocks(monkeypatch):
+    rng = np.random.default_rng(6)
+    vectors = rng.normal(size=1_500) + rng.normal(size=(60, 1_500)) * 0.274
+    monkeypatch.setattr(embedding_duplicates, "PAIR_BYTES", 100_000)
+    every = np.arange(60)
+    a, b = (np.concatenate(x) for x in zip(*embedding_duplicates.linked_pairs(vectors, every, every, 0.93)))
+    unit = vectors / np.linalg.norm(vectors, axis=1)[:, None]
+    assert 60 < len(a) < 3_600
+    assert set(zip(a.tolist(), b.tolist())) == set(zip(*(x.tolist() for x in np.nonzero(unit @ unit.T >= 0.93))))
