@@ -92,13 +92,15 @@ class ListingStore:
         """The newest run row of every batch, with the attempt it names."""
         stored = T.StructType([*schemas.RUNS.fields,
                                T.StructField("committed_at", T.LongType(), True),
+                               T.StructField("own_attempt", T.StringType(), True),
                                T.StructField("attempt", T.StringType(), True)])
         path = self._path("runs")
         if not path_exists(self.spark, path):
             return self.spark.createDataFrame([], stored)
         newest = F.max_by(F.struct(*stored.fieldNames()), "committed_at").alias("run")
         return (self.spark.read.schema(stored).parquet(path)
-                .groupBy("batch_id").agg(newest).select("run.*"))
+                .groupBy("batch_id").agg(newest).select("run.*")
+                .withColumn("attempt", F.coalesce("own_attempt", "attempt")).drop("own_attempt"))
 
     def table(self, name: str, before_batch: int | None = None,
               include_base: bool = True, from_batch: int | None = None) -> DataFrame:
@@ -176,7 +178,7 @@ class ListingStore:
         """Write one or more batches: data tables first, run rows last.
 
         The batches share files, unless they are to be kept ``apart``: then each
-        has its own, as if it had been committed alone.
+        has its own, as if it had been committed alone, and its run row names them.
         """
         attempt = self._new_attempt()
         own = F.concat(F.lit(f"{attempt}-"), F.col("batch_id").cast("string"))
@@ -192,11 +194,9 @@ class ListingStore:
             elif rows is not None:
                 self._write(name, rows.hint("rebalance"), attempt)
         records = runs.select(*[F.col(c).cast(schemas.RUNS[c].dataType) for c in schemas.RUNS.fieldNames()],
-                              F.lit(time.time_ns()).alias("committed_at"))
-        if apart:
-            self._write_apart("runs", records, own)
-        else:
-            records.write.parquet(self._attempt_path("runs", attempt))
+                              F.lit(time.time_ns()).alias("committed_at"),
+                              (own if apart else F.lit(None).cast("string")).alias("own_attempt"))
+        records.write.parquet(self._attempt_path("runs", attempt))
 
     def compact(self, rows_per_file: int = 1_000_000) -> None:
         """Merge the files of all runs; the content stays as it is.
