@@ -9,13 +9,15 @@ other separators, numbers with a mistyped digit and spelt-out addresses. Numbers
 often stand side by side, so every part of a run of digits that begins and ends at
 a separator and has 7 to 19 digits is a proposal of its own. Boosted trees score
 each proposal by its format and the characters around it. They learn which
-proposals of at most ``rows`` documents, chosen by a hash of their id, are strict
-spans when read alone, and see nothing of the checks themselves. On the half of
-those documents kept from training, each kind gets the lowest threshold at which
-at least 95 % of the proposals are strict; a kind without such a threshold adds
-only proposals that are strict themselves. For these a score of 0.25 is enough: one
-number in ten passes the Luhn check by chance, so parts of tables of numbers score
-about 0.1, and formats in which cards are written score more. Of overlapping
+proposals are strict spans when read alone, and see nothing of the checks
+themselves. All documents count: their proposals are grouped by format, and the
+trees learn from each format with its number of proposals. For the thresholds, each
+half of the documents, by a hash of the id, is scored by trees that learnt from the
+other half; each kind gets the lowest threshold at which at least 95 % of all
+proposals are strict. A kind without such a threshold adds only proposals that are
+strict themselves. For these a score of 0.25 is enough: one number in ten passes the
+Luhn check by chance, so parts of tables of numbers score about 0.1, and formats in
+which cards are written score more. Of overlapping
 proposals the strict ones come first, then those with the best score. The trees
 become a column expression, so one pass over the texts finds everything without a
 join.
@@ -37,7 +39,6 @@ from pyspark.sql import functions as F
 from pricetrail.llm.storage import keyed_texts, saved
 
 KINDS = ("email", "ip", "card", "phone")
-TRAINING_ROWS = 20_000
 PRECISION = 0.95
 STRICT_SCORE = 0.25
 STEPS = 20
@@ -223,26 +224,31 @@ def _as_tuples(node):
             _as_tuples(node.leftChild()), _as_tuples(node.rightChild()))
 
 
-def fit_spans(docs: DataFrame, rows: int = TRAINING_ROWS) -> SpanModel:
-    """Learn which proposals look like personal data."""
-    chosen = docs.select(F.col("doc_id").cast("long")).where("doc_id is not null").orderBy(
-        F.xxhash64("doc_id")).limit(rows)
-    texts = keyed_texts(docs).join(F.broadcast(chosen), "doc_id", "left_semi")
-    spans = texts.select("doc_id", F.explode(proposed_spans(F.col("text"))).alias("span"))
-    table = saved(spans.select(
-        (F.xxhash64("doc_id", F.lit(1)) % 2 == 0).alias("for_training"),
-        F.col("span.kind").alias("kind"), _strict_alone(F.col("span")).cast("double").alias("label"),
-        *[c.alias(name) for name, c in _features(F.col("span")).items()]), "proposals")
-    training = table.where("for_training")
-    if training.select("label").distinct().count() < 2:
+def _fit_trees(formats: DataFrame) -> SpanModel:
+    """Trees that tell strict formats from others, each weighing ``n`` proposals."""
+    fitted = GBTClassifier(maxIter=8, maxDepth=4, stepSize=0.3, seed=7, weightCol="n").fit(
+        VectorAssembler(inputCols=[*_FEATURES, "kind"], outputCol="features").transform(formats))
+    return SpanModel([_as_tuples(t._java_obj.rootNode()) for t in fitted.trees], list(fitted.treeWeights))
+
+
+def fit_spans(docs: DataFrame) -> SpanModel:
+    """Learn from all documents which proposals look like personal data."""
+    spans = keyed_texts(docs).select(
+        (F.xxhash64("doc_id", F.lit(1)) % 2 == 0).alias("first_half"),
+        F.explode(proposed_spans(F.col("text"))).alias("span"))
+    formats = saved(spans.groupBy(
+        "first_half", F.col("span.kind").alias("kind"), _strict_alone(F.col("span")).cast("double").alias("label"),
+        *[c.alias(name) for name, c in _features(F.col("span")).items()])
+        .agg(F.count("*").cast("double").alias("n")), "proposal-formats")
+    if formats.select("first_half", "label").distinct().count() < 4:
         return SpanModel()
-    names = [*_FEATURES, "kind"]
-    fitted = GBTClassifier(maxIter=8, maxDepth=4, stepSize=0.3, seed=7).fit(
-        VectorAssembler(inputCols=names, outputCol="features").transform(training))
-    model = SpanModel([_as_tuples(t._java_obj.rootNode()) for t in fitted.trees], list(fitted.treeWeights))
-    step = F.floor((F.tanh(model.score([F.col(n) for n in names])) + 1) / 2 * STEPS)
-    counts = (table.where("not for_training").groupBy("kind", step.alias("step"))
-              .agg(F.count("*").alias("n"), F.sum("label").alias("strict")).collect())
+    model = _fit_trees(formats)
+    features = [F.col(name) for name in (*_FEATURES, "kind")]
+    score = F.when(F.col("first_half"), _fit_trees(formats.where("not first_half")).score(features)).otherwise(
+        _fit_trees(formats.where("first_half")).score(features))
+    step = F.floor((F.tanh(score) + 1) / 2 * STEPS)
+    counts = (formats.groupBy("kind", step.alias("step"))
+              .agg(F.sum("n").alias("n"), F.sum(F.col("label") * F.col("n")).alias("strict")).collect())
     for kind in range(len(KINDS)):
         n = strict = 0
         for row in sorted((r for r in counts if r["kind"] == kind), key=lambda r: -r["step"]):

@@ -188,6 +188,16 @@ def test_numbers_side_by_side_are_found_one_by_one(spark):
     assert {r.text for r in masked} == set(pairs.values())
 
 
+def test_spans_are_learnt_from_every_document(spark):
+    # Made-up numbers stand only in the 500 documents that come last by the hash of their id.
+    last = spark.range(20_500).orderBy(F.xxhash64("id").desc()).limit(500).withColumn("text", F.expr(
+        "concat('call +1 (', 200 + id % 700, ') 555-0', 100 + id % 900, ' or see 2024-01-', 10 + id % 20, ' 10:30')"))
+    docs = spark.range(20_500).join(last, "id", "left").select(
+        F.col("id").alias("doc_id"), F.coalesce("text", F.lit("no numbers")).alias("text"))
+    model = personal_data.fit_spans(docs)
+    assert model.trees and personal_data.KINDS.index("phone") in model.thresholds
+
+
 def test_embedding_links_match_double_precision(spark):
     rng = np.random.default_rng(5)
     base = rng.normal(size=(8, 24))
