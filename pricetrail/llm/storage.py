@@ -6,7 +6,7 @@ from pyarrow import fs
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from pricetrail.session import ensure_checkpoint_dir, fresh_dir
+from pricetrail.session import ensure_checkpoint_dir, fresh_dir, in_small_batches
 
 
 def open_folder(folder: str) -> tuple[fs.FileSystem, str]:
@@ -33,7 +33,6 @@ def checkpointed(df: DataFrame) -> DataFrame:
 
 
 BROADCAST_ROWS = 1_000_000
-BATCH_ROWS = 500
 
 
 def bounded(ids: DataFrame) -> DataFrame:
@@ -48,14 +47,6 @@ def bounded(ids: DataFrame) -> DataFrame:
 NO_ID = -(1 << 63)
 
 
-def in_small_batches(spark: SparkSession) -> None:
-    """Pass rows to Python workers a few hundred at a time.
-
-    Whole texts are long; Spark's usual 10,000 rows would fill a worker.
-    """
-    spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", str(BATCH_ROWS))
-
-
 def keyed_texts(docs: DataFrame) -> DataFrame:
     """Only ``doc_id`` and ``text``: null texts become empty, null ids ``NO_ID``.
 

@@ -11,6 +11,7 @@ from pricetrail import schemas
 from pricetrail.functions import utc_date
 from pricetrail.operators import cards as C
 from pricetrail.operators import extract as X
+from pricetrail.session import in_small_batches
 
 # Ship the extraction code to Python workers by value, so executors need
 # only the standard library and pandas, not this package.
@@ -38,6 +39,7 @@ def skipped_pages(pages: DataFrame) -> DataFrame:
 
 def extract_cards(kept_pages: DataFrame, profiles: DataFrame) -> DataFrame:
     """One row per card of each kept page, with that page's profile."""
+    in_small_batches(kept_pages.sparkSession)
     prof = profiles.select("website", *X.PROFILE_FIELDS)
     with_profile = kept_pages.join(prof, "website", "inner").select(
         "page_id", "website", "fetched_at", "html", *X.PROFILE_FIELDS)

@@ -56,6 +56,17 @@ def fresh_dir(spark: SparkSession, label: str) -> str:
     return f"{work_dir(spark)}/{label}-{uuid.uuid4().hex[:12]}"
 
 
+BATCH_ROWS = 500
+
+
+def in_small_batches(spark: SparkSession) -> None:
+    """Pass rows to Python workers a few hundred at a time.
+
+    Whole texts and pages are long; Spark's usual 10,000 rows would fill a worker.
+    """
+    spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", str(BATCH_ROWS))
+
+
 def ensure_checkpoint_dir(spark: SparkSession) -> str:
     """Point ``DataFrame.checkpoint`` at the shared work folder."""
     sc = spark.sparkContext
