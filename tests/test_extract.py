@@ -120,3 +120,12 @@ def test_accepted_plus_rejected_equal_cards(spark, sf01):
     norm = PG.site_observations(pages, prof)
     assert norm.count() == cards.count()
     assert norm.select("seq").distinct().count() == norm.count()
+
+
+def test_pages_reach_python_a_few_hundred_at_a_time(spark):
+    size = "spark.sql.execution.arrow.maxRecordsPerBatch"
+    spark.conf.unset(size)
+    pages = spark.createDataFrame([(1, "w", None, PAGE)], "page_id long, website string, fetched_at timestamp, html string")
+    profiles = spark.createDataFrame([{"website": "w", **POSITIONAL}])
+    assert PG.extract_cards(pages, profiles).count() == 5
+    assert int(spark.conf.get(size)) <= 500
