@@ -21,15 +21,14 @@ from __future__ import annotations
 
 import os
 import re
-from collections.abc import Iterable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 from operator import attrgetter
 from string import punctuation
 from struct import pack
 
 GROUP_CHARS = 1 << 19
-CACHED_STRETCHES = 500_000
+CACHED_STRETCHES = 300_000
 LONGEST_CACHED = 200
-ENCODED_AT_ONCE = 5_000
 
 _token_id = attrgetter("id")
 _BEFORE_SPACE = re.compile(r"(?<=\S)(?= \S)")
@@ -48,6 +47,29 @@ def in_groups(texts: Iterable[str], chars: int = GROUP_CHARS) -> Iterator[list[s
         yield group
 
 
+class _StretchIds(dict):
+    """Ids by stretch, filled by ``encode`` as stretches are met.
+
+    When it is full, its stretches become the older ones and those met again
+    come back from there, so that rare stretches are forgotten.
+    """
+
+    def __init__(self, encode: Callable[[str | bytes], bytes]):
+        super().__init__()
+        self._encode, self._older = encode, {}
+
+    def __missing__(self, stretch: str | bytes) -> bytes:
+        ids = self._older.get(stretch)
+        if ids is None:
+            ids = self._encode(stretch)
+        if len(stretch) <= LONGEST_CACHED:
+            if len(self) >= CACHED_STRETCHES:
+                self._older = dict(self)
+                self.clear()
+            self[stretch] = ids
+        return ids
+
+
 class TextEncoder:
     """Encodes texts with the tokenizer file at ``path``, caching stretches."""
 
@@ -57,109 +79,62 @@ class TextEncoder:
 
         self._tokenizer = Tokenizer.from_file(path)
         self._tokenizer.encode_special_tokens = True
-        self._lower = cut == "words"
         self._packed = [pack("<I", i) for i in range(self._tokenizer.get_vocab_size() + 1)]
         letters = [chr(c) for c in range(256) if chr(c).isalpha()] + [" "]
-        self._as_bytes = {ord(c): self._tokenizer.pre_tokenizer.pre_tokenize_str(c)[0][0]
+        read = {"words": str.lower, "spaces": str}[cut]
+        self._as_bytes = {ord(c): self._tokenizer.pre_tokenizer.pre_tokenize_str(read(c))[0][0]
                           for c in letters if c != " " or cut == "spaces"}
         self._space = self._as_bytes.get(32, "")
-        self._split = {"words": self._at_white_space, "spaces": self._before_spaces}[cut]
-        self._ids: dict = {}
-        self._words: dict[str, bytes] = {}
-        self._met_again: set = set()
-        self._model = self._tokenizer.model
-        self._tails: dict[str, bytes] = {}
-
-    @staticmethod
-    def _at_white_space(text: str) -> list:
-        return text.encode("utf-8").split()
-
-    @staticmethod
-    def _before_spaces(text: str) -> list:
-        words, breaks = text.split(), text.count("\n")
-        single = text.count(" ") + breaks
-        if len(words) != single + 1 or sum(map(len, words)) + single != len(text):
-            return _BEFORE_SPACE.split(text)
-        stretches = []
+        self._merged = self._tokenizer.model.tokenize
+        self._text_ids = {"words": self._by_words, "spaces": self._by_spaces}[cut]
+        self._key = {"words": str.encode, "spaces": str}[cut]
+        self._ids = _StretchIds({"words": self._word_ids, "spaces": self._stretch_ids}[cut])
+        self._after_space = _StretchIds(lambda word: self._stretch_ids(word, " "))
+        self._tails = _StretchIds(self._whole_ids)
+
+    def _whole_ids(self, text: str) -> bytes:
+        ids = self._tokenizer.encode(text, add_special_tokens=False).ids
+        return pack("<%dI" % len(ids), *ids)
+
+    def _stretch_ids(self, text: str, before: str = "") -> bytes:
+        """Ids of ``text``, which may have one space before it."""
+        word = text.rstrip(punctuation)
+        if not word.isalpha() or len(text) > LONGEST_CACHED:
+            return self._whole_ids(before + text)
+        if len(word) < len(text):
+            # Tokenizers split punctuation from the word before it.
+            known = self._after_space[word] if before else self._ids[self._key(word)]
+            return known + self._tails[text[len(word):]]
+        if not word.isascii():
+            if max(word) > "\xff":
+                return self._whole_ids(before + text)
+            word = word.translate(self._as_bytes)
+        read = self._space + word if before else word
+        return b"".join(map(self._packed.__getitem__, map(_token_id, self._merged(read))))
+
+    def _word_ids(self, word: bytes) -> bytes:
+        return self._stretch_ids(word.decode("utf-8"))
+
+    def _by_words(self, text: str) -> bytes:
+        # Tokenizers join letters and accents before they lower them, and there are
+        # joined letters without a capital; 0xCC begins the accents of A-Z.
+        read = text.encode("utf-8")
+        words = ([w if b"\xcc" in w else w.lower() for w in read.split()] if b"\xcc" in read
+                 else read.lower().split())
+        return b"".join(map(self._ids.__getitem__, words))
+
+    def _by_spaces(self, text: str) -> bytes:
+        if text.replace("\n", " ").split(" ") != text.split():
+            return b"".join(map(self._ids.__getitem__, _BEFORE_SPACE.split(text)))
+        found = []
         for line in text.split("\n"):
             first, *rest = line.split(" ")
-            stretches += [first, *map(" ".__add__, rest), "\n"]
-        return stretches[:-1]
-
-    def _plain_ids(self, word: str) -> bytes | None:
-        """Ids of one Latin word with at most a leading space, else None."""
-        led = word[:1] == " "
-        letters = word[1:] if led else word
-        if not letters.isalpha():
-            return None
-        if not letters.isascii():
-            if max(letters) > "\xff":
-                return None
-            letters = letters.translate(self._as_bytes)
-        read = self._space + letters if led else letters
-        return b"".join(map(self._packed.__getitem__, map(_token_id, self._model.tokenize(read))))
-
-    def _tail_ids(self, tail: str) -> bytes:
-        """Ids of punctuation, which tokenizers split from the word before it."""
-        if tail not in self._tails:
-            ids = self._tokenizer.encode(tail, add_special_tokens=False).ids
-            self._tails[tail] = pack("<%dI" % len(ids), *ids)
-        return self._tails[tail]
-
-    def _encode(self, stretches: list) -> Iterator[tuple[object, bytes]]:
-        """Ids of stretches that are not cached yet."""
-        texts, words, other = stretches, self._words, []
-        if self._lower:
-            # No stretch holds a line feed, so all are decoded and lowered in one go.
-            texts = b"\n".join(stretches).decode("utf-8").lower().split("\n")
-        for stretch, text in zip(stretches, texts):
-            ids = words.get(text)
-            if ids is None and len(text) <= LONGEST_CACHED:
-                word = text.rstrip(punctuation)
-                ids = words.get(word)
-                if ids is None:
-                    ids = self._plain_ids(word)
-                    if ids is not None:
-                        words[word] = ids
-                if ids is not None and len(word) < len(text):
-                    ids += self._tail_ids(text[len(word):])
-            if ids is None:
-                other.append(stretch)
-            else:
-                yield stretch, ids
-        for at in range(0, len(other), ENCODED_AT_ONCE):
-            part = other[at:at + ENCODED_AT_ONCE]
-            texts = [s.decode("utf-8") for s in part] if self._lower else part
-            found = self._tokenizer.encode_batch_fast(texts, add_special_tokens=False)
-            for stretch, e in zip(part, found):
-                yield stretch, pack("<%dI" % len(e.ids), *e.ids)
-
-    def _make_room(self, used: set) -> None:
-        """Forget stretches met in one group only; they are the rare ones."""
-        kept = self._met_again if len(self._met_again) <= CACHED_STRETCHES // 2 else used
-        self._ids = {s: self._ids[s] for s in kept if s in self._ids}
-        self._met_again = set()
-        self._tails.clear()
-        if len(self._words) > CACHED_STRETCHES:
-            self._words.clear()
+            found += [self._ids[first], *map(self._after_space.__getitem__, rest), self._ids["\n"]]
+        return b"".join(found[:-1])
 
     def encode(self, texts: Iterable[str | None]) -> Iterator[bytes]:
         """The ids of each text, in order."""
-        for group in in_groups(t or "" for t in texts):
-            split = [self._split(t) for t in group]
-            used = set().union(*split)
-            if len(self._ids) > CACHED_STRETCHES:
-                self._make_room(used)
-            unseen = used.difference(self._ids)
-            self._met_again |= used - unseen
-            long = {}
-            for stretch, ids in self._encode(list(unseen)):
-                (self._ids if len(stretch) <= LONGEST_CACHED else long)[stretch] = ids
-            if long:
-                yield from (b"".join([long[s] if s in long else self._ids[s] for s in words])
-                            for words in split)
-            else:
-                yield from (b"".join([*map(self._ids.__getitem__, words)]) for words in split)
+        return (self._text_ids(text or "") for text in texts)
 
 
 _ENCODERS: dict[tuple[str, str], TextEncoder] = {}

@@ -78,7 +78,8 @@ def test_packed_documents_hold_every_id_once(spark, capacity):
 
 
 LINES = ["one\ntwo\nthree", "a\n\nb", "a\n\n\nb c", "a \nb", "a\n b", "\na", "a\n", "a\t\nb", "a\r\nb", "a\n\t\tb", "a b c",
-         "it's\n'tis don't!!", "word.*** (so) ...", "tail... \"quoted,\" x--y", "\x1c a\x1fb c", " a b\n", "ÉÑ ß!?\nÖl."]
+         "it's\n'tis don't!!", "word.*** (so) ...", "tail... \"quoted,\" x--y", "\x1c a\x1fb c", " a b\n", "ÉÑ ß!?\nÖl.",
+         "H\u0331 J\u030c. E\u0301A THE The. ÉCOLE, École İI ΑΣ"]
 
 
 @pytest.mark.parametrize("name,cut", [("word_bpe_49k.json", "words"), ("byte_bpe_50k.json", "spaces")])
@@ -96,3 +97,13 @@ def test_encoder_equals_the_tokenizer_on_any_white_space(text):
         encoder = tokenization.text_encoder(tokenizer(name), cut)
         want = encoder._tokenizer.encode(text, add_special_tokens=False).ids
         assert as_ids(next(encoder.encode([text]))) == want, text
+
+
+@pytest.mark.parametrize("name, cut", [("word_bpe_49k.json", "words"), ("byte_bpe_50k.json", "spaces")])
+def test_encoder_holds_few_stretches_however_many_a_text_has(monkeypatch, name, cut):
+    monkeypatch.setattr(tokenization, "CACHED_STRETCHES", 200)
+    encoder = tokenization.TextEncoder(tokenizer(name), cut)
+    letters = "abcdefghij"
+    words = ["".join(letters[int(d)] for d in str(i)) for i in range(5_000)]
+    assert len(list(encoder.encode([" ".join(words), ", ".join(words)]))) == 2
+    assert max(len(held) for held in vars(encoder).values() if isinstance(held, dict)) <= 200
