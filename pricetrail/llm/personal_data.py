@@ -30,6 +30,7 @@ of digits are found.
 from __future__ import annotations
 
 from dataclasses import dataclass, field
+from math import isqrt
 
 from pyspark.ml.classification import GBTClassifier
 from pyspark.ml.feature import VectorAssembler
@@ -225,8 +226,14 @@ def _as_tuples(node):
 
 
 def _fit_trees(formats: DataFrame) -> SpanModel:
-    """Trees that tell strict formats from others, each weighing ``n`` proposals."""
-    fitted = GBTClassifier(maxIter=8, maxDepth=4, stepSize=0.3, seed=7, weightCol="n").fit(
+    """Trees that tell strict formats from others, each weighing ``n`` proposals.
+
+    Spark looks for split points in 10,000 rows or the square of the number of bins,
+    whichever is more; with so many bins it looks in all of them.
+    """
+    rows = formats.count()
+    bins = 32 if rows <= 10_000 else isqrt(rows) + 1
+    fitted = GBTClassifier(maxIter=8, maxDepth=4, stepSize=0.3, seed=7, weightCol="n", maxBins=bins).fit(
         VectorAssembler(inputCols=[*_FEATURES, "kind"], outputCol="features").transform(formats))
     return SpanModel([_as_tuples(t._java_obj.rootNode()) for t in fitted.trees], list(fitted.treeWeights))
 

@@ -302,3 +302,15 @@ def test_language_model_prefers_text_like_its_training(spark):
     known = [870, 290, 580, 290, 870, 290, 290, 870, 290, 580, 290, 290]
     assert rows[0].base_score == pytest.approx(sum(np.log10((c + 1) / (n + v + 1)) for c in known))
     assert rows[295].score / 12 > rows[300].score / 6 and rows[301].n_tokens == rows[302].n_tokens == 1
+
+
+def test_span_trees_learn_from_a_format_that_is_one_row_of_many(spark):
+    plain = [F.lit(0.0).alias(name) for name in personal_data._FEATURES[1:]]
+    odd_one = F.col("id") == 12_345
+    formats = spark.range(40_000).select(
+        odd_one.cast("double").alias("length"), *plain, F.lit(2).alias("kind"),
+        odd_one.cast("double").alias("label"), F.when(odd_one, 40_000.0).otherwise(1.0).alias("n"))
+    model = personal_data._fit_trees(formats)
+    score = lambda length: model.score([F.lit(length), *[F.lit(0.0)] * len(plain), F.lit(2.0)])
+    row = spark.range(1).select(score(1.0).alias("strict"), score(0.0).alias("other")).first()
+    assert row.strict > 0 > row.other
