@@ -16,7 +16,7 @@ from pricetrail.llm.personal_data import (KINDS, all_spans, as_text, count_of, f
                                           strict_spans)
 from pricetrail.llm.pieces import decode_pieces, encode_pieces
 from pricetrail.llm.quality import fit_quality, score_quality
-from pricetrail.llm.storage import documents, saved
+from pricetrail.llm.storage import documents
 from pricetrail.llm.suffix_tree import corpus_counts, fit_tree, score_texts
 from pricetrail.llm.token_files import read_token_files, write_token_files
 from pricetrail.session import fresh_dir
@@ -91,7 +91,7 @@ def language_model_scores(spark: SparkSession, folder: str) -> DataFrame:
     """Score all documents; a seventh of the ids, by hash, stays out of training."""
     docs = documents(spark, folder)
     held_out = F.crc32(F.col("doc_id").cast("string")) % 7 == 2
-    counts = saved(corpus_counts(docs.where(~held_out)), "corpus-counts")
+    counts = corpus_counts(docs.where(~held_out))
     return score_texts(docs, counts, fit_tree(counts)).select(
         "doc_id", held_out.alias("held_out"), "n_tokens", "n_known", "train_tokens", "base_score", "score")
 

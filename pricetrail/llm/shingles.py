@@ -38,7 +38,11 @@ def words(text: str) -> list[bytes]:
 
 def shingle_hashes(text: str, size: int) -> np.ndarray:
     """Hashes of a text's shingles in order, repeats included."""
-    found = words(text)
+    return hashes_of(words(text), size)
+
+
+def hashes_of(found: list[bytes], size: int) -> np.ndarray:
+    """Hashes of the runs of ``size`` words in a list of words."""
     if not found:
         return np.empty(0, dtype=np.uint64)
     plain = np.frombuffer(b" ".join(found) + b" ", dtype=np.uint8)

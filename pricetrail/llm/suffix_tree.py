@@ -1,23 +1,25 @@
-"""Language-model scores from a probabilistic suffix tree over characters.
+"""Language-model scores from a probabilistic suffix tree over words and characters.
 
 ``A``-``Z`` are lower-cased; the tokens of a text are its words (runs of
-characters other than ASCII white space) and one end. The model reads them as
-bytes, each word followed by a space and the last one by the end mark too, and
-predicts every byte from the up to four before it.
-
-A context is kept if it makes up at least 1 in 10,000 of the bytes and its next
-bytes diverge from those after its suffix by at least ``GAIN`` bits in total. So
-at most 40,000 contexts exist, whatever the corpus, and fit into every worker.
-Their distributions are smoothed with that of the longest kept suffix. Contexts
-tell 64 classes of bytes apart, so that a table gives the longest kept suffix of
-any four bytes at once.
-
-Whole words smooth this: of the probability of a token, a part u comes from its
-bytes and 1 - u from its share of the training tokens, where u is the share of
-tokens that occur once, which estimates how often a new word comes up.
-
-The same word counts give each text's unigram score with add-one smoothing. At most 50,000 words can make up 1 in 50,000 tokens each; their counts
-go to every worker, and the many rare words are joined by shuffle.
+characters other than ASCII white space) and one end. Every token is predicted
+from the longest kept sequence of words before it (see ``word_contexts``). These
+contexts have no greatest length or number: they grow with the training texts.
+
+The empty context gives a known word its share of the training tokens, less a part
+u for new words, where u is the share of tokens that occur once, which estimates
+how often a new word comes up. New words are spelt, and words seen less than
+``LEAST_FOLLOWED`` times may be spelt as well: they are read as bytes, each word
+followed by a space and the last one by the end mark too, every byte predicted
+from the up to four before it. A spelling context is kept if it makes up at least
+1 in 10,000 of the bytes and its next bytes diverge from those after its suffix by
+at least ``GAIN`` bits in total. Their distributions are smoothed with that of the
+longest kept suffix. Spelling contexts tell 64 classes of bytes apart, so that a
+table gives the longest kept suffix of any four bytes at once.
+
+The same word counts give each text's unigram score with add-one smoothing. At
+most 50,000 words can make up 1 in 50,000 tokens each; their counts go to every
+worker, as do the contexts and up to half a million of their most frequent next words.
+The many rare words and next words are joined by shuffle.
 
 Null texts count as empty and have only the end token. Every row is scored by
 itself, repeated ids included. Without training texts all bytes are equally
@@ -35,16 +37,16 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from pricetrail.llm.shingles import shingle_hashes, words
+from pricetrail.llm.shingles import words
 from pricetrail.llm.storage import keyed_texts, real_id, saved
+from pricetrail.llm.word_contexts import LEAST_FOLLOWED, Counts, contexts_before, grow_contexts, joined, word_keys
 
 DEPTH = 4
 LEAST_SHARE = 1e-4
 GAIN = 200.0
 FREQUENT_SHARE = 1 / 50_000
-END_WORD = 1
-GROUP_BYTES = 4 << 20
-HELD_COUNTS = 1 << 20
+HELD_NEXT_WORDS = 500_000
+FILTER_BITS = 27
 
 # Classes of bytes in a context: letters a-z, space, end, digits, three sentence
 # marks, everything else, and 32 classes for the later bytes of UTF-8 characters.
@@ -70,51 +72,43 @@ def contexts(read: np.ndarray) -> np.ndarray:
     return code
 
 
-def word_keys(text: str) -> np.ndarray:
-    return np.append(shingle_hashes(text, 1), np.uint64(END_WORD)).view(np.int64)
-
-
-class _Counts:
-    """Sums counts per key; hands them over when many keys are held."""
-
-    def __init__(self, kind: int):
-        self._kind, self._new, self._size = kind, [], 0
-        self._keys, self._n = np.empty(0, np.int64), np.empty(0, np.int64)
-
-    def add(self, keys: np.ndarray) -> None:
-        self._new.append(keys)
-        self._size += len(keys)
-
-    def frames(self, last: bool = False) -> Iterator[pd.DataFrame]:
-        if self._new and (last or self._size >= GROUP_BYTES):
-            keys, n = np.unique(np.concatenate(self._new), return_counts=True)
-            both, place = np.unique(np.concatenate([self._keys, keys.astype(np.int64)]), return_inverse=True)
-            self._n = np.bincount(place, np.concatenate([self._n, n])).astype(np.int64)
-            self._keys, self._new, self._size = both, [], 0
-        if len(self._keys) and (last or len(self._keys) >= HELD_COUNTS):
-            for at in range(0, len(self._keys), 100_000):
-                yield pd.DataFrame({"kind": self._kind, "key": self._keys[at:at + 100_000],
-                                    "n": self._n[at:at + 100_000]})
-            self._keys, self._n = np.empty(0, np.int64), np.empty(0, np.int64)
-
-
 def corpus_counts(docs: DataFrame) -> DataFrame:
-    """``kind, key, n``: words (0) and contexts with their next byte (1)."""
+    """``kind, key, n, weight`` of all that the training texts teach.
+
+    Words (0), spelling contexts with their next byte (1), next words of word
+    contexts (2) and the contexts of one (3), two (4) and more words. Weights are
+    log10 probabilities of words and what is added to them after a context.
+    """
 
     def count(batches: Iterable[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        kinds = _Counts(0), _Counts(1)
+        kinds = Counts(0), Counts(1)
         for batch in batches:
+            if len(batch):
+                kinds[0].add(word_keys(batch["text"])[0])
             for text in batch["text"]:
-                kinds[0].add(word_keys(text))
                 read = as_bytes(text)
-                kinds[1].add((contexts(read).astype(np.int64) << 8) | read[DEPTH:])
+                kinds[1].add((contexts(read) << np.uint32(8)) | read[DEPTH:])
             for kind in kinds:
                 yield from kind.frames()
         for kind in kinds:
             yield from kind.frames(last=True)
 
-    return (keyed_texts(docs).mapInPandas(count, "kind int, key long, n long")
-            .groupBy("kind", "key").agg(F.sum("n").alias("n")))
+    counts = saved(keyed_texts(docs).mapInPandas(count, "kind int, key long, n long")
+                   .groupBy("kind", "key").agg(F.sum("n").alias("n")), "word-counts")
+    total, _, unseen = _word_totals(counts)
+    share = (1 - unseen) * F.col("n") / max(1, total)
+    levels, next_words = grow_contexts(docs, counts.where("kind = 0").select("key", "n", share.alias("share")))
+    found = counts.withColumn("weight", F.when(F.col("kind") == 0, F.log10(share)))
+    for kind, rows in [*((2, rows) for rows in next_words), *enumerate(levels, 3)]:
+        found = found.union(rows.select(F.lit(kind), *rows.columns))
+    return found
+
+
+def _word_totals(counts: DataFrame) -> tuple[int, int, float]:
+    """All and distinct training tokens, and the probability of a new word."""
+    total, distinct, once = counts.where("kind = 0").agg(
+        F.coalesce(F.sum("n"), F.lit(0)), F.count("*"), F.count_if(F.col("n") == 1)).first()
+    return total, distinct, (once + 1) / (total + 2)
 
 
 @dataclass
@@ -167,61 +161,96 @@ def fit_tree(counts: DataFrame) -> SuffixTree:
     return SuffixTree(levels, np.log10(np.array(tables)).astype(np.float32))
 
 
+def _filter_slot(keys: np.ndarray, bits: int) -> np.ndarray:
+    return (keys + (keys >> 36) * 0x5BD1E995) & (bits - 1)
+
+
+def _filter_of(keys: DataFrame, n: int) -> np.ndarray:
+    """One bit for each slot that holds one of ``n`` keys, in at most 16 MB."""
+    bits = 1 << min(FILTER_BITS, (8 * n).bit_length() + 6) if n else 0
+    filled = np.zeros(bits >> 6, dtype=np.int64)
+    if n:
+        slot = F.expr(f"(key + shiftright(key, 36) * {0x5BD1E995}L) & {bits - 1}L")
+        found = (keys.select(slot.alias("slot")).groupBy(F.shiftright("slot", 6).alias("at"))
+                 .agg(F.bit_or(F.expr("shiftleft(1L, cast(slot & 63 as int))")).alias("bits")).toPandas())
+        filled[found["at"]] = found["bits"]
+    return filled
+
+
 def score_texts(docs: DataFrame, counts: DataFrame, tree: SuffixTree) -> DataFrame:
     """``doc_id, n_tokens, n_known, train_tokens, base_score, score`` per row."""
-    known = counts.where("kind = 0")
-    total, distinct, once = known.agg(F.coalesce(F.sum("n"), F.lit(0)), F.count("*"),
-                                      F.count_if(F.col("n") == 1)).first()
-    unseen = (once + 1) / (total + 2)
-    often = known.where(F.col("n") >= max(1, total * FREQUENT_SHARE)).select("key", "n").toPandas().sort_values("key")
-    keys, n = often["key"].to_numpy(np.int64), often["n"].to_numpy(np.float64)
-    if not len(keys):
-        keys, n = np.array([np.iinfo(np.int64).min]), np.zeros(1)
-    logs, shares = np.log10(n + 1), (1 - unseen) * n / max(1, total)
+    known, after = counts.where("kind = 0"), counts.where("kind = 2")
+    total, distinct, unseen = _word_totals(counts)
+    often = F.col("n") >= max(LEAST_FOLLOWED, total * FREQUENT_SHARE)
+    frequent = known.where(often).select("key", "n", "weight").toPandas()
+    keys, weights = pd.Index(frequent["key"], dtype=np.int64), frequent["weight"].to_numpy(np.float64)
+    logs = np.log10(frequent["n"].to_numpy(np.float64) + 1)
+
+    kept = counts.where("kind > 2").select("kind", "key", "weight").toPandas().sort_values(["kind", "key"])
+    levels = [pd.Index(part, dtype=np.int64) for _, part in kept.groupby("kind")["key"]]
+    rests = np.append(0.0, kept["weight"].to_numpy(np.float64))
+    n_next, least = after.count(), 0
+    if n_next > HELD_NEXT_WORDS:
+        least = after.agg(F.percentile_approx("n", 1 - HELD_NEXT_WORDS / n_next)).first()[0]
+    held = F.col("n") > least
+    next_words = after.where(held).select("key", "weight").toPandas()
+    next_keys, next_weights = pd.Index(next_words["key"], dtype=np.int64), next_words["weight"].to_numpy(np.float32)
+    others = _filter_of(after.where(~held), n_next - len(next_words))
+    tables = docs.sparkSession.sparkContext.broadcast((next_keys, next_weights, others))
+    del next_words, next_keys, next_weights, others
 
     def score(batches: Iterable[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         suffix, row = tree.longest_kept(), TaskContext.get().partitionId() << 40
+        next_keys, next_weights, others = tables.value
         for batch in batches:
-            rare, spellings, texts = [], [], []
+            if not len(batch):
+                continue
+            spelt = []
             for text in batch["text"]:
-                read, found = as_bytes(text), word_keys(text)
-                spelt = tree.log_probabilities[suffix[contexts(read)], read[DEPTH:]].astype(np.float64)
+                read = as_bytes(text)
+                chances = tree.log_probabilities[suffix[contexts(read)], read[DEPTH:]].astype(np.float64)
                 ends = np.flatnonzero((read[DEPTH:] == 32) | (read[DEPTH:] == 10))
-                spelt = np.add.reduceat(spelt, np.append(0, ends[:-1] + 1))
-                place = np.minimum(np.searchsorted(keys, found), len(keys) - 1)
-                frequent = (keys[place] == found) & (n[place] > 0)
-                read_whole = np.log10(shares[place[frequent]] + unseen * 10 ** spelt[frequent])
-                rare += [[row + len(texts)], found[~frequent]]
-                spellings += [[0.0], spelt[~frequent]]
-                texts.append((len(found), frequent.sum(), logs[place[frequent]].sum(), read_whole.sum(),
-                              1 + (~frequent).sum()))
-            if not texts:
-                continue
-            per_text = np.array(texts, dtype=np.float64)
-            sizes = per_text[:, 4].astype(np.int64)
-            sums = np.zeros((sizes.sum(), 4))
-            sums[np.cumsum(sizes) - sizes] = per_text[:, :4]
+                spelt.append(np.add.reduceat(chances, np.append(0, ends[:-1] + 1)))
+            tokens, sizes = word_keys(batch["text"])
+            starts, text_of = np.cumsum(sizes) - sizes, np.repeat(np.arange(len(sizes)), sizes)
+            place = keys.get_indexer(tokens)
+            rare = np.flatnonzero(place < 0)
+            base, scores = np.zeros(len(tokens)), np.zeros(len(tokens))
+            base[place >= 0], scores[place >= 0] = logs[place[place >= 0]], weights[place[place >= 0]]
+            # Looked up by shuffle: rare words, with their spelling, and rare next words.
+            wanted = [(rare, tokens[rare], np.concatenate(spelt)[rare] + np.log10(unseen))]
+            for at, number in contexts_before(levels, tokens):
+                scores[at] += rests[number]
+                pairs = joined(number, tokens[at])
+                place = next_keys.get_indexer(pairs)
+                scores[at[place >= 0]] += next_weights[place[place >= 0]]
+                if len(others):
+                    slot = _filter_slot(pairs, len(others) << 6)
+                    maybe = (place < 0) & (others[slot >> 6] >> (slot & 63) & 1 == 1)
+                    wanted.append((at[maybe], pairs[maybe], np.zeros(maybe.sum())))
+            at, key, otherwise = map(np.concatenate, zip(*wanted))
+            rows, n = row + np.arange(len(sizes)), np.zeros(len(at), np.int64)
+            text = np.append(np.arange(len(sizes)), text_of[at])
             yield pd.DataFrame({
-                "row": np.repeat(row + np.arange(len(texts)), sizes),
-                "doc_id": np.repeat(batch["doc_id"].to_numpy(), sizes),
-                "word": np.concatenate(rare).astype(np.int64), "spelt": np.concatenate(spellings),
-                "n_tokens": sums[:, 0].astype(np.int64), "n_known": sums[:, 1].astype(np.int64),
-                "base": sums[:, 2], "score": sums[:, 3]})
-            row += len(texts)
-
+                "row": rows[text], "doc_id": batch["doc_id"].to_numpy()[text], "key": np.append(-1 - rows, key),
+                "n_tokens": np.append(sizes, n),
+                "n_known": np.append(np.add.reduceat(base > 0, starts, dtype=np.int64), n),
+                "base": np.append(np.add.reduceat(base, starts), n),
+                "score": np.append(np.add.reduceat(scores, starts), otherwise.astype(np.float32))})
+            row += len(sizes)
+
+    # Each text has one row with its sums and one for each key that is looked up.
     scored = keyed_texts(docs).mapInPandas(
-        score, "row long, doc_id long, word long, spelt double, n_tokens long, n_known long, "
-        "base double, score double")
-    rare = known.where(F.col("n") < max(1, total * FREQUENT_SHARE)).select(F.col("key").alias("word"), "n")
-    # Each text has one row with its sums, which has tokens, and one per rare word.
-    is_word, n = F.col("n_tokens") == 0, F.coalesce("n", F.lit(0))
-    mixed = F.when(n > 0, F.log10((1 - unseen) * n / max(1, total) + unseen * F.pow(F.lit(10.0), "spelt"))
-                   ).otherwise(F.col("spelt") + float(np.log10(unseen)))
-    return (scored.join(rare, "word", "left").groupBy("row", "doc_id").agg(
+        score, "row long, doc_id long, key long, n_tokens long, n_known long, base double, score double")
+    looked_up = known.where(~often).union(after.where(~held)).select(
+        "key", F.when(F.col("kind") == 0, F.col("n")).otherwise(0).alias("n"), "weight")
+    n = F.coalesce("n", F.lit(0))
+    either = F.log10(F.pow(F.lit(10.0), "weight") + F.pow(F.lit(10.0), "score"))
+    return (scored.join(looked_up, "key", "left").groupBy("row", "doc_id").agg(
         F.sum("n_tokens").alias("n_tokens"),
-        F.sum(F.col("n_known") + F.when(is_word & (n > 0), 1).otherwise(0)).alias("n_known"),
+        F.sum(F.col("n_known") + F.when(n > 0, 1).otherwise(0)).alias("n_known"),
         F.lit(total).cast("long").alias("train_tokens"),
-        (F.sum(F.col("base") + F.when(is_word, F.log10(n + 1)).otherwise(0.0))
+        (F.sum(F.col("base") + F.log10(n + 1))
          - F.sum("n_tokens") * F.log10(F.lit(float(total + distinct + 1)))).alias("base_score"),
-        F.sum(F.col("score") + F.when(is_word, mixed).otherwise(0.0)).alias("score"))
+        F.sum(F.when(n.between(1, LEAST_FOLLOWED - 1), either).otherwise(F.coalesce("weight", "score"))).alias("score"))
             .drop("row").withColumn("doc_id", real_id()))
