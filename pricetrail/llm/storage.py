@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import pandas as pd
 from pyarrow import fs
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -32,6 +33,15 @@ def checkpointed(df: DataFrame) -> DataFrame:
     return df.checkpoint()
 
 
+def collected(df: DataFrame) -> pd.DataFrame:
+    """``df`` in the driver's memory, as columns.
+
+    ``toPandas`` makes an object of every row in sessions that do not enable Arrow:
+    millions of numbers then take hundreds of MB.
+    """
+    return df.toArrow().to_pandas()
+
+
 BROADCAST_ROWS = 1_000_000
 
 

@@ -38,7 +38,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from pricetrail.llm.shingles import words
-from pricetrail.llm.storage import keyed_texts, real_id, saved
+from pricetrail.llm.storage import collected, keyed_texts, real_id, saved
 from pricetrail.llm.word_contexts import LEAST_FOLLOWED, Counts, contexts_before, grow_contexts, joined, word_keys
 
 DEPTH = 4
@@ -145,8 +145,8 @@ def fit_tree(counts: DataFrame) -> SuffixTree:
              .where("level > 0").join(shorter, ["level", "suffix", "byte"])
              .groupBy("level", "code").agg(F.sum(F.expr("n * log2(n / total / expected)")).alias("gain"))
              .where(F.col("gain") >= GAIN).select("level", "code"))
-    kept = (often.join(gains, ["level", "code"], "left_semi").union(often.where("level = 0"))
-            .toPandas().sort_values(["level", "code", "byte"]))
+    kept = (collected(often.join(gains, ["level", "code"], "left_semi").union(often.where("level = 0")))
+            .sort_values(["level", "code", "byte"]))
     levels = [np.sort(kept.loc[kept["level"] == k, "code"].unique()) for k in range(DEPTH + 1)]
     chances, rows = np.full((1, 256), 1 / 256), {}
     tables = []
@@ -171,8 +171,8 @@ def _filter_of(keys: DataFrame, n: int) -> np.ndarray:
     filled = np.zeros(bits >> 6, dtype=np.int64)
     if n:
         slot = F.expr(f"(key + shiftright(key, 36) * {0x5BD1E995}L) & {bits - 1}L")
-        found = (keys.select(slot.alias("slot")).groupBy(F.shiftright("slot", 6).alias("at"))
-                 .agg(F.bit_or(F.expr("shiftleft(1L, cast(slot & 63 as int))")).alias("bits")).toPandas())
+        found = collected(keys.select(slot.alias("slot")).groupBy(F.shiftright("slot", 6).alias("at"))
+                          .agg(F.bit_or(F.expr("shiftleft(1L, cast(slot & 63 as int))")).alias("bits")))
         filled[found["at"]] = found["bits"]
     return filled
 
@@ -182,18 +182,18 @@ def score_texts(docs: DataFrame, counts: DataFrame, tree: SuffixTree) -> DataFra
     known, after = counts.where("kind = 0"), counts.where("kind = 2")
     total, distinct, unseen = _word_totals(counts)
     often = F.col("n") >= max(LEAST_FOLLOWED, total * FREQUENT_SHARE)
-    frequent = known.where(often).select("key", "n", "weight").toPandas()
+    frequent = collected(known.where(often).select("key", "n", "weight"))
     keys, weights = pd.Index(frequent["key"], dtype=np.int64), frequent["weight"].to_numpy(np.float64)
     logs = np.log10(frequent["n"].to_numpy(np.float64) + 1)
 
-    kept = counts.where("kind > 2").select("kind", "key", "weight").toPandas().sort_values(["kind", "key"])
+    kept = collected(counts.where("kind > 2").select("kind", "key", "weight")).sort_values(["kind", "key"])
     levels = [pd.Index(part, dtype=np.int64) for _, part in kept.groupby("kind")["key"]]
     rests = np.append(0.0, kept["weight"].to_numpy(np.float64))
     n_next, least = after.count(), 0
     if n_next > HELD_NEXT_WORDS:
         least = after.agg(F.percentile_approx("n", 1 - HELD_NEXT_WORDS / n_next)).first()[0]
     held = F.col("n") > least
-    next_words = after.where(held).select("key", "weight").toPandas()
+    next_words = collected(after.where(held).select("key", "weight"))
     next_keys, next_weights = pd.Index(next_words["key"], dtype=np.int64), next_words["weight"].to_numpy(np.float32)
     others = _filter_of(after.where(~held), n_next - len(next_words))
     tables = docs.sparkSession.sparkContext.broadcast((next_keys, next_weights, others))

@@ -25,11 +25,12 @@ from collections.abc import Iterable, Iterator
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from pricetrail.llm.shingles import hashes_of, words
-from pricetrail.llm.storage import bounded, keyed_texts, saved
+from pricetrail.llm.storage import bounded, collected, keyed_texts, saved
 
 LEAST_OCCURRENCES = 1_000
 LEAST_FOLLOWED = 8
@@ -126,14 +127,15 @@ def grow_contexts(docs: DataFrame, shares: DataFrame) -> tuple[list[DataFrame],
     contexts, next_words = [], []
     likely = (shares.where(F.col("n") >= LEAST_FOLLOWED)
               .groupBy(F.col("key").bitwiseAND(WORD_MASK).alias("shorter")).agg(F.max("share").alias("expected")))
-    new = (shares.where((F.col("n") >= LEAST_OCCURRENCES) & (F.col("key") != END_WORD))
-           .groupBy(F.col("key").bitwiseAND(WORD_MASK).alias("key")).agg(F.sum("n").alias("n")).toPandas())
+    new = collected(shares.where((F.col("n") >= LEAST_OCCURRENCES) & (F.col("key") != END_WORD))
+                    .groupBy(F.col("key").bitwiseAND(WORD_MASK).alias("key")).agg(F.sum("n").alias("n")))
     new["suffix"] = 0
     while len(new):
         new = new.sort_values("key", ignore_index=True)
         levels.append(pd.Index(new["key"], dtype=np.int64))
         new["context"] = np.arange(start, start + len(new))
-        known = spark.createDataFrame(new[["context", "suffix", "n"]], "context long, suffix long, total long")
+        known = spark.createDataFrame(pa.table(
+            {"context": new["context"], "suffix": new["suffix"], "total": new["n"]}))
         counted = saved(_next_words(docs, levels), "next-words")
         after = saved(counted.withColumn("context", F.shiftright("key", WORD_BITS)).join(bounded(known), "context")
                       .withColumn("shorter", F.shiftleft("suffix", WORD_BITS)
@@ -143,18 +145,18 @@ def grow_contexts(docs: DataFrame, shares: DataFrame) -> tuple[list[DataFrame],
             F.sum("n").alias("own"), F.sum(F.expr("n * log2(n / total / expected)")).alias("gain"))
             .where(F.col("gain") >= LEAST_GAIN)
             .select("context", ((F.col("total") - F.col("own") + 1) / (F.col("total") + 1)).alias("rest")))
-        rests = kept.toPandas().set_index("context")["rest"]
+        rests = collected(kept).set_index("context")["rest"]
         new["rest"] = np.log10(rests.reindex(new["context"]).to_numpy(np.float64))
-        contexts.append(spark.createDataFrame(new[["key", "n", "rest"]].fillna({"rest": 0.0}),
-                                              "key long, n long, rest double"))
+        contexts.append(spark.createDataFrame(pa.table(
+            {"key": new["key"], "n": new["n"], "rest": new["rest"].fillna(0.0)})))
         shared = F.col("rest") * F.col("expected")
         chances = saved(after.join(bounded(kept), "context").select(
             "key", "n", (F.col("n") / (F.col("total") + 1) + shared).alias("chance"), shared.alias("shared")),
             "chances")
         next_words.append(chances.select("key", "n", F.log10(F.col("chance") / F.col("shared")).alias("weight")))
         likely = chances.select(F.col("key").alias("shorter"), F.col("chance").alias("expected"))
-        longer = (counted.where((F.col("n") >= LEAST_OCCURRENCES) & (F.col("key").bitwiseAND(WORD_MASK) != END_WORD))
-                  .toPandas())
+        longer = collected(counted.where(
+            (F.col("n") >= LEAST_OCCURRENCES) & (F.col("key").bitwiseAND(WORD_MASK) != END_WORD)))
         keys = longer["key"].to_numpy(np.int64)
         suffix = levels[-1].get_indexer(joined(new["suffix"].to_numpy(np.int64)[(keys >> WORD_BITS) - start], keys))
         grows = (suffix >= 0) & new["rest"].notna().to_numpy()[suffix]

@@ -1,9 +1,11 @@
 """Scores from word contexts against a plain tree in dictionaries."""
 
+import tracemalloc
 from collections import Counter
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from pricetrail.llm import suffix_tree, word_contexts
 from pricetrail.llm.suffix_tree import corpus_counts, fit_tree, score_texts
@@ -63,3 +65,20 @@ def test_scores_come_from_the_longest_kept_contexts(spark, monkeypatch, held):
     swapped = spark.createDataFrame([(0, "x b c left"), (1, "x b c right")], "doc_id long, text string")
     right, wrong = score_texts(swapped, counts, fit_tree(counts)).orderBy("doc_id").collect()
     assert right.base_score > wrong.base_score - 1 and right.score > wrong.score + 1
+
+
+def test_the_filter_of_many_keys_stays_small_on_the_driver(spark):
+    enabled = "spark.sql.execution.arrow.pyspark.enabled"
+    before = spark.conf.get(enabled)
+    spark.conf.set(enabled, "false")
+    tracemalloc.start()
+    try:
+        filled = suffix_tree._filter_of(spark.range(200_000).select((F.col("id") * 64).alias("key")), 200_000)
+        peak = tracemalloc.get_traced_memory()[1]
+    finally:
+        tracemalloc.stop()
+        spark.conf.set(enabled, before)
+    keys = np.arange(200_000) * 64
+    slots = suffix_tree._filter_slot(keys, len(filled) << 6)
+    assert (filled[slots >> 6] >> (slots & 63) & 1 == 1).all()
+    assert peak < filled.nbytes + 40 * len(keys)
